@@ -43,3 +43,20 @@ def test_matches_duckdb(spark, request, which, fn, sql):
 def test_device_report(spark, mid_dir):
     df = store.device_report(spark, mid_dir, show=False)
     assert_same(rows_of_spark(df), rows_of_duck(duck(mid_dir), store.DEVICE_REPORT_SQL))
+
+
+SERIES = [
+    (store.reading_gaps, store.READING_GAPS_SQL),
+    (store.device_sessions, store.DEVICE_SESSIONS_SQL),
+    (store.temperature_spikes, store.TEMPERATURE_SPIKES_SQL),
+    (store.consecutive_overheat_runs, store.CONSECUTIVE_OVERHEAT_RUNS_SQL),
+    (store.moving_average_temp, store.MOVING_AVERAGE_TEMP_SQL),
+    (store.fill_gaps_linear, store.FILL_GAPS_LINEAR_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", SERIES, ids=[c[0].__name__ for c in SERIES])
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_series_match_duckdb(spark, request, which, fn, sql):
+    base = request.getfixturevalue(which)
+    assert_same(rows_of_spark(fn(spark, base)), rows_of_duck(duck(base), sql), fn.__name__)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermolog.operators import aggregates as agg
+from thermolog.operators import series
 from thermolog.operators import windows as win
 from thermolog.sinks.preview import preview
 from thermolog.sources.store import read_readings
@@ -328,3 +329,93 @@ FROM sensor_readings GROUP BY 1, 2
 def preview_readings(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """Print the store's schema and up to ``n`` rows untruncated; return those rows."""
     return preview(_store(spark, base_dir), n)
+
+
+def reading_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.gaps_longer_than(_store(spark, base_dir), 1800)
+
+
+READING_GAPS_SQL = """
+SELECT deviceId, prev AS gap_start, time AS gap_end, epoch(time) - epoch(prev) AS gap_seconds
+FROM (SELECT deviceId, time, lag(time) OVER (PARTITION BY deviceId ORDER BY time) AS prev FROM sensor_readings)
+WHERE prev IS NOT NULL AND epoch(time) - epoch(prev) > 1800
+"""
+
+
+def device_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.sessions(_store(spark, base_dir), 1800)
+
+
+DEVICE_SESSIONS_SQL = """
+WITH f AS (
+  SELECT deviceId, time, temperature,
+         CASE WHEN lag(time) OVER w IS NULL OR epoch(time) - epoch(lag(time) OVER w) > 1800 THEN 1 ELSE 0 END AS s
+  FROM sensor_readings WINDOW w AS (PARTITION BY deviceId ORDER BY time)),
+g AS (SELECT *, sum(s) OVER (PARTITION BY deviceId ORDER BY time) AS sid FROM f)
+SELECT deviceId, min(time) AS session_start, max(time) AS session_end, count(*) AS readings,
+       max(temperature) AS maxTemperature
+FROM g GROUP BY deviceId, sid
+"""
+
+
+def temperature_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.temperature_spikes(_store(spark, base_dir), 20)
+
+
+TEMPERATURE_SPIKES_SQL = """
+SELECT deviceId, time, temperature, pt AS previous_time, pv AS previous_temperature, temperature - pv AS delta
+FROM (SELECT deviceId, time, temperature, lag(time) OVER w AS pt, lag(temperature) OVER w AS pv
+      FROM sensor_readings WHERE temperature IS NOT NULL WINDOW w AS (PARTITION BY deviceId ORDER BY time))
+WHERE pt IS NOT NULL AND abs(temperature - pv) >= 20
+"""
+
+
+def consecutive_overheat_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.overheat_runs(_store(spark, base_dir), 100, 3)
+
+
+CONSECUTIVE_OVERHEAT_RUNS_SQL = """
+WITH f AS (
+  SELECT deviceId, time, temperature, coalesce(temperature > 100, false) AS hot,
+         row_number() OVER (PARTITION BY deviceId ORDER BY time) AS rn
+  FROM sensor_readings),
+g AS (SELECT *, rn - row_number() OVER (PARTITION BY deviceId, hot ORDER BY time) AS grp FROM f)
+SELECT deviceId, min(time) AS run_start, max(time) AS run_end, count(*) AS readings,
+       max(temperature) AS maxTemperature
+FROM g WHERE hot GROUP BY deviceId, grp HAVING count(*) >= 3
+"""
+
+
+def moving_average_temp(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.moving_average(_store(spark, base_dir), 10)
+
+
+MOVING_AVERAGE_TEMP_SQL = """
+SELECT deviceId, time, temperature,
+       avg(temperature) OVER (PARTITION BY deviceId ORDER BY time ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+         AS moving_avg
+FROM sensor_readings
+"""
+
+
+def fill_gaps_linear(spark: SparkSession, base_dir: str, day=DEFAULT_REPORT_DAY) -> DataFrame:
+    return series.fill_gaps_linear(_store(spark, base_dir), day)
+
+
+FILL_GAPS_LINEAR_SQL = """
+WITH r AS (
+  SELECT deviceId, epoch(time)::BIGINT AS s, temperature::DOUBLE AS v FROM sensor_readings
+  WHERE timezone('UTC', time) >= TIMESTAMP '2024-03-05' AND timezone('UTC', time) < TIMESTAMP '2024-03-06'
+    AND temperature IS NOT NULL),
+span AS (SELECT deviceId, min(s) AS lo, max(s) AS hi FROM r GROUP BY deviceId HAVING count(DISTINCT s) >= 2),
+grid AS (SELECT deviceId, unnest(range(CAST(ceil(lo / 60) * 60 AS BIGINT), CAST(floor(hi / 60) * 60 AS BIGINT) + 1, 60)) AS m
+         FROM span),
+b AS (SELECT g.deviceId, g.m, arg_max(r.v, r.s) AS bv, max(r.s) AS bs FROM grid g JOIN r
+        ON r.deviceId = g.deviceId AND r.s <= g.m GROUP BY g.deviceId, g.m),
+a AS (SELECT g.deviceId, g.m, arg_min(r.v, r.s) AS av, min(r.s) AS as_ FROM grid g JOIN r
+        ON r.deviceId = g.deviceId AND r.s >= g.m GROUP BY g.deviceId, g.m)
+SELECT b.deviceId, to_timestamp(b.m) AS minute,
+       CASE WHEN bs = b.m THEN bv WHEN as_ = b.m THEN av
+            ELSE bv + (av - bv) * (b.m - bs)::DOUBLE / (as_ - bs)::DOUBLE END AS temperature
+FROM b JOIN a ON a.deviceId = b.deviceId AND a.m = b.m
+"""
