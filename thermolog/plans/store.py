@@ -321,7 +321,7 @@ def downsample_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 DOWNSAMPLE_PER_MINUTE_SQL = """
 SELECT deviceId, to_timestamp(floor(epoch(time) / 60) * 60) AS minute, count(*) AS readings,
-       arg_max(temperature, time) AS last_temperature, max(temperature) AS maxTemperature
+       arg_max_null(temperature, time) AS last_temperature, max(temperature) AS maxTemperature
 FROM sensor_readings GROUP BY 1, 2
 """
 
