@@ -61,3 +61,9 @@ def assert_same(spark_rows, duck_rows, columns=None):
     assert len(spark_rows) == len(duck_rows), f"row count {len(spark_rows)} != {len(duck_rows)}"
     for a, b in zip(spark_rows, duck_rows):
         assert a == b, f"{columns}: spark {a} != duckdb {b}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``df.explain("formatted")`` prints it."""
+    jvm = df.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

@@ -57,11 +57,16 @@ def overlay(layers: Sequence[DataFrame], extra_order: Sequence[str] | None = Non
     the whole merge costs one shuffle however many layers there are.
     """
     extra_order = list(extra_order or [])
+    types = {}
+    for layer in layers:
+        for f in layer.schema.fields:
+            if f.name in extra_order:
+                types.setdefault(f.name, f.dataType)
     tagged = []
     for rank, layer in enumerate(layers):
         cols = [F.lit(rank).alias("_layer")]
         for c in extra_order:
-            cols.append(F.col(c) if c in layer.columns else F.lit(None).cast("string").alias(c))
+            cols.append(F.col(c) if c in layer.columns else F.lit(None).cast(types[c]).alias(c))
         tagged.append(layer.select(*READING_COLUMNS, *cols))
     stacked = tagged[0]
     for t in tagged[1:]:
