@@ -33,10 +33,13 @@ def latest_per_key(
     key: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
+    with_order: bool = False,
 ) -> DataFrame:
-    """Per ``key``, the ``values`` of the row with the greatest ``order`` tuple."""
+    """Per ``key``, the ``values`` of the row with the greatest ``order`` tuple
+    (and the ``order`` columns themselves with ``with_order``)."""
     winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])).alias("_w")
-    return df.groupBy(*key).agg(winner).select(*key, *[F.col("_w").getField(c).alias(c) for c in values])
+    out = [*values, *order] if with_order else list(values)
+    return df.groupBy(*key).agg(winner).select(*key, *[F.col("_w").getField(c).alias(c) for c in out])
 
 
 def resolve_readings(versioned: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:

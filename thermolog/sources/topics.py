@@ -7,7 +7,6 @@ through) or a folder of record files in the Kafka source's column layout
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +96,14 @@ def read_all_topics(spark: SparkSession, source: TopicSource, distinct: bool = F
     return df.dropDuplicates(RECORD_ID) if distinct else df
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a file, on whatever filesystem holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def read_topic_stream(
     spark: SparkSession,
     source: TopicSource,
@@ -112,7 +119,9 @@ def read_topic_stream(
     """
     names = None if all_topics else split_topics(topics)
     if source.is_kafka:
-        _check_start(starting_offsets, ("earliest", "latest"))
+        # Kafka also takes per-partition positions as JSON, e.g. saved commits.
+        if not starting_offsets.lstrip().startswith("{"):
+            _check_start(starting_offsets, ("earliest", "latest"))
         reader = spark.readStream.format("kafka").options(**source.options)
         reader = reader.option("subscribe", ",".join(names)) if names else reader.option("subscribePattern", ".*")
         return reader.option("startingOffsets", starting_offsets).load().select(
@@ -122,10 +131,11 @@ def read_topic_stream(
         raise ValueError("a file-backed topic stream starts at its first file; pass starting_offsets='earliest'")
     reader = spark.readStream.format(source.format).schema(RECORD_SCHEMA).options(**source.options)
     path = source.path
-    if path and os.path.isfile(path):
+    if path and _is_file(spark, path):
         # A stream source watches a folder; a single dump file is read through
         # its folder with a name filter.
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+        path = parent
     df = reader.load(path)
     return df if names is None else df.where(F.col("topic").isin(names))
