@@ -38,7 +38,10 @@ def label_records(records: DataFrame, keep_payload: bool = False) -> DataFrame:
     """
     text = F.col("value").cast("string")
     stage = records.select(*TRACE_COLUMNS, text.alias("value"))
-    stage = stage.select("*", parse_payload("value").alias("_p"))
+    # The parse sits in a one-element explode (a Generate node): filters on the
+    # label cannot be pushed below it, so from_json runs once per message
+    # instead of once per reference in every pushed-down predicate.
+    stage = stage.select("*", F.explode(F.array(parse_payload("value"))).alias("_p"))
     data = F.col("_p.data")
     stage = stage.select("*", reject_reason(F.col("value"), F.col("_p")).alias("reason"))
     kept = F.col("reason") == KEPT
@@ -61,8 +64,19 @@ def label_records(records: DataFrame, keep_payload: bool = False) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record identity; copies are identical, so any one will do."""
-    return df.dropDuplicates(RECORD_ID)
+    """One row per record identity.
+
+    Replayed copies are identical rows, so every column derived from a record
+    is identical across its copies and an exact ``distinct`` keeps one per
+    identity (``df`` must carry topic, partition and offset). Unlike
+    ``dropDuplicates``, which keeps ``first()`` of the other columns and falls
+    back to a sort-based aggregate for string columns, this is a plain hash
+    aggregate with map-side partial deduplication.
+    """
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the record identity columns, missing {missing}")
+    return df.distinct()
 
 
 def flatten_readings(labelled: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ def overheat_alerts(
 
 
 def read_overheat_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).drop("batch").dropDuplicates(RECORD_ID)
+    return spark.read.parquet(out).drop("batch").distinct()
 
 
 # -- watermarked windows ---------------------------------------------------------
@@ -205,4 +205,4 @@ def record_log(
 
 def read_record_log(spark: SparkSession, out: str) -> DataFrame:
     """Landed records, one row per record identity across batches."""
-    return spark.read.parquet(out).drop("batch").dropDuplicates(RECORD_ID)
+    return spark.read.parquet(out).drop("batch").distinct()
