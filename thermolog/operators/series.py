@@ -10,8 +10,11 @@ the last row, a running maximum, the last few rows — is carried over through a
 small per-(series, bucket) table that is windowed by series. Results equal
 those of one window over the whole series.
 
-The per-bucket table is grouped on the same keys as the big window, so Spark
-reuses the window's shuffle for it; only the small table is shuffled again.
+The per-bucket table is a hash aggregate with map-side partials (one row per
+series and bucket per task), windowed by series over buckets only, and joined
+back on (series, bucket): adaptive execution broadcasts it when it is small
+and otherwise joins it by shuffle against the big window's existing
+partitioning, so the big side is shuffled once.
 """
 
 from __future__ import annotations
@@ -50,7 +53,14 @@ def with_previous(
     w = Window.partitionBy(*keys).orderBy(*order)
     windowed = staged.withColumn("_prev", F.lag("_rec").over(w))
     # Last row of each bucket, then the previous bucket's last row per bucket.
-    last = windowed.groupBy(*keys).agg(F.max_by("_rec", F.struct(*[F.col(c) for c in order])).alias("_last"))
+    if len(order) == 1:
+        # max / max_by on fixed-width columns keep the aggregate hash-based
+        # (a struct-valued max_by would fall back to a sort-based aggregate).
+        o = order[0]
+        parts = [F.max(o).alias(o), *[F.max_by(c, o).alias(c) for c in carry]]
+        last = staged.groupBy(*keys).agg(*parts).select(*keys, F.struct(*fields).alias("_last"))
+    else:
+        last = windowed.groupBy(*keys).agg(F.max_by("_rec", F.struct(*[F.col(c) for c in order])).alias("_last"))
     carried = last.select(
         *keys, F.lag("_last").over(Window.partitionBy(*series).orderBy(BUCKET)).alias("_carry")
     )

@@ -129,10 +129,12 @@ def heavy_hitters(kept: DataFrame, share: float = 0.01) -> DataFrame:
     """Devices sending at least ``share`` of all kept messages, with exact counts.
 
     Counting is a hash aggregate with map-side partials (bounded memory, spills
-    if needed); the total is a scalar subquery, not a join.
+    if needed). The total is a scalar subquery summing the per-device counts,
+    so it reuses their exchange rather than reading the messages again, and no
+    join is involved.
     """
-    total = kept.select(F.count(F.lit(1))).scalar()
     counts = kept.groupBy("deviceId").agg(F.count(F.lit(1)).alias("messages"))
+    total = counts.select(F.sum("messages")).scalar()
     return counts.where(F.col("messages") >= F.lit(share) * total)
 
 

@@ -97,13 +97,14 @@ def compact(spark: SparkSession, log_path: str, out_path: str) -> DataFrame:
 def write_partitioned(readings: DataFrame, out_path: str) -> None:
     """Replace ``out_path`` with readings partitioned by UTC day.
 
-    Rows are clustered by day before the write so each task writes few files
-    per day folder instead of one per (task, day).
+    Rows are clustered by day with a ``rebalance`` hint before the write, so
+    each task writes to few day folders, while adaptive execution splits a
+    large day over as many tasks as its size needs (a plain repartition by
+    day would send a whole day to one task).
     """
     with_day = readings.select(*READING_COLUMNS, utc_day("time").alias("day"))
-    with_day.repartition("day").sortWithinPartitions("deviceId", "time").write.mode("overwrite").partitionBy(
-        "day"
-    ).parquet(out_path)
+    clustered = with_day.hint("rebalance", "day").sortWithinPartitions("day", "deviceId", "time")
+    clustered.write.mode("overwrite").partitionBy("day").parquet(out_path)
 
 
 def is_log(df: DataFrame) -> bool:
