@@ -28,6 +28,7 @@ CASES = [
     (store.tumbling_window_stats, store.TUMBLING_WINDOW_STATS_SQL),
     (store.sliding_window_avg, store.SLIDING_WINDOW_AVG_SQL),
     (store.downsample_per_minute, store.DOWNSAMPLE_PER_MINUTE_SQL),
+    (store.device_uptime_per_day, store.DEVICE_UPTIME_PER_DAY_SQL),
 ]
 
 

@@ -28,6 +28,7 @@ CASES = [
     (topics.reconcile_store_with_topic, topics.RECONCILE_STORE_WITH_TOPIC_SQL),
     (topics.latest_committed_offsets, topics.LATEST_COMMITTED_OFFSETS_SQL),
     (topics.consumer_lag, topics.CONSUMER_LAG_SQL),
+    (topics.late_reading_backlog_by_day, topics.LATE_READING_BACKLOG_BY_DAY_SQL),
 ]
 
 

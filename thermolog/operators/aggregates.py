@@ -281,3 +281,14 @@ def zscore_anomalies(readings: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
     z = (F.col("temperature") - F.col("mean")) / F.col("stddev")
     return stats.where(F.col("stddev") > 0).select("*", z.alias("zscore")).where(F.abs("zscore") > threshold)
+
+
+def device_uptime_per_day(readings: DataFrame, slot_seconds: int = 300) -> DataFrame:
+    """Per device and UTC day: how many ``slot_seconds`` slots held at least one
+    reading, and that count as a share of the day's slots."""
+    slots_per_day = 86_400 // slot_seconds
+    slot = F.floor(epoch_seconds("time") / F.lit(slot_seconds))
+    agg = readings.groupBy("deviceId", utc_day("time").alias("day")).agg(
+        F.countDistinct(slot).alias("active_slots")
+    )
+    return agg.select("*", (F.col("active_slots") / F.lit(float(slots_per_day))).alias("uptime"))

@@ -187,3 +187,18 @@ def consumer_lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
         "group_id", "topic", "partition", "committed_offset",
         end.alias("end_offset"), (end - F.col("committed_offset")).alias("lag"),
     )
+
+
+def late_backlog_by_day(kept: DataFrame) -> DataFrame:
+    """Per UTC reading day: readings, those that arrived on a later UTC day,
+    and the largest number of days between reading and arrival. Sizes the
+    reprocessing needed when a day is closed before its stragglers arrive."""
+    reading_day = utc_day(F.timestamp_seconds(F.expr("time_ms div 1000")))
+    arrival_day = utc_day("timestamp")
+    lag_days = F.datediff(arrival_day, reading_day)
+    rows = kept.select(reading_day.alias("day"), lag_days.alias("_lag"))
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("_lag") > 0, 1)).alias("arrived_later"),
+        F.max("_lag").alias("max_days_late"),
+    )

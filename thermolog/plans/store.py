@@ -419,3 +419,16 @@ SELECT b.deviceId, to_timestamp(b.m) AS minute,
             ELSE bv + (av - bv) * (b.m - bs)::DOUBLE / (as_ - bs)::DOUBLE END AS temperature
 FROM b JOIN a ON a.deviceId = b.deviceId AND a.m = b.m
 """
+
+
+def device_uptime_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each UTC day's five-minute slots in which a device reported."""
+    return agg.device_uptime_per_day(_store(spark, base_dir), 300)
+
+
+DEVICE_UPTIME_PER_DAY_SQL = """
+SELECT deviceId, CAST(timezone('UTC', time) AS DATE) AS day,
+       count(DISTINCT floor(epoch(time) / 300)) AS active_slots,
+       count(DISTINCT floor(epoch(time) / 300)) / 288.0 AS uptime
+FROM sensor_readings GROUP BY 1, 2
+"""

@@ -400,3 +400,17 @@ def infer_payloads(spark: SparkSession, base_dir: str, topic: str = "sensor-even
     from thermolog.operators.infer import infer_payload_fields
 
     return infer_payload_fields(spark, _records(spark, base_dir), topic)
+
+
+def late_reading_backlog_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reading day, readings that reached the topics on a later day."""
+    return audit.late_backlog_by_day(_kept(spark, base_dir))
+
+
+LATE_READING_BACKLOG_BY_DAY_SQL = LABELLED_RECORDS_SQL + """
+SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE CAST(timezone('UTC', "timestamp") AS DATE) > CAST(timezone('UTC', time) AS DATE))
+         AS arrived_later,
+       max(CAST(timezone('UTC', "timestamp") AS DATE) - CAST(timezone('UTC', time) AS DATE)) AS max_days_late
+FROM kept GROUP BY 1
+"""
