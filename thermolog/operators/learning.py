@@ -2,13 +2,12 @@
 
 Both start from small per-device tables built by grouped aggregates (24
 hourly means per device; one row per device and hour), so the learning step
-never sees raw readings.
+never sees raw readings, and both run on the executors: KMeans from MLlib,
+and per-device regressions solved in closed form from grouped sums.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -86,26 +85,6 @@ def training_pairs(hourly: DataFrame) -> DataFrame:
     )
 
 
-FORECAST_SCHEMA = (
-    "deviceId string, training_pairs long, intercept double, coef_spread double, "
-    "holdout_pairs long, holdout_rmse double, persistence_rmse double, last_hour timestamp, "
-    "forecast_next_hour_max double"
-)
-
-
-def _fit(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
-    """Least squares of ``y`` on ``[1, x]`` shrunk toward zero.
-
-    The penalty weighs like ``ridge`` pseudo-observations at the feature's
-    typical scale, so a device with few hourly pairs keeps the fleet's
-    seasonal forecast and one with many learns its own correction.
-    """
-    a = np.column_stack([np.ones(len(x)), x])
-    scale = float(np.mean(x ** 2)) if len(x) else 1.0
-    penalty = ridge * np.diag([1.0, max(scale, 1e-9)])
-    return np.linalg.solve(a.T @ a + penalty, a.T @ y)
-
-
 def with_holdout(pairs: DataFrame, holdout: float) -> DataFrame:
     """Flag the latest ``holdout`` share of each device's pairs (at least three
     pairs needed). The window holds one device's hourly pairs."""
@@ -128,61 +107,92 @@ def seasonal_change(pairs: DataFrame) -> DataFrame:
     return train.groupBy("target_hod").agg(F.avg(F.col("label") - F.col("max_t")).alias("delta"))
 
 
+def _ridge_2(n, sx, sxx, sr, sxr, ridge: float):
+    """Closed-form solution of the shrunk least squares ``r ~ a + b * x``.
+
+    Normal equations with penalty ``ridge * diag(1, mean(x^2))``:
+    [[n + l0, sx], [sx, sxx + l1]] @ [a, b] = [sr, sxr].
+    """
+    l0 = F.lit(ridge)
+    scale = F.greatest(F.when(n > 0, sxx / n).otherwise(F.lit(1.0)), F.lit(1e-9))
+    l1 = F.lit(ridge) * scale
+    det = (n + l0) * (sxx + l1) - sx * sx
+    a = (sr * (sxx + l1) - sx * sxr) / det
+    b = ((n + l0) * sxr - sx * sr) / det
+    return a, b
+
+
 def fit_device_models(pairs: DataFrame, latest: DataFrame, holdout: float = 0.2, ridge: float = 5.0) -> DataFrame:
     """Next-hour maximum = this hour's maximum + the fleet's seasonal change
-    into the next hour of day + a per-device correction linear in this hour's
-    spread (max - mean), shrunk toward zero (``_fit``).
-
-    The latest ``holdout`` share of each device's pairs is scored against
-    persistence (next max = this max) before the device correction is refitted
-    on all pairs and applied to the device's latest hour. The seasonal table
-    has 24 rows, so it is broadcast; each model group is one device's hourly
-    pairs, bounded by the hours of its span.
+    into the next hour of day + a per-device correction ``a + b * spread``
+    (spread = max - mean of this hour), shrunk toward zero so that a device
+    with few hourly pairs keeps the seasonal forecast.
+
+    The two coefficients have a closed form in five sums per device, so every
+    device model is fitted by one grouped aggregate (training and held-out
+    sums side by side) with no per-device Python. The latest ``holdout`` share
+    of each device's pairs is scored against persistence (next max = this
+    max); the reported coefficients are refitted on all pairs and applied to
+    the device's latest hour. The seasonal table has 24 rows and is broadcast.
     """
-    flagged = with_holdout(pairs.withColumn("target_hod", utc_hour_of_day(F.col("hour")) + 1), holdout)
-    flagged = flagged.withColumn("target_hod", F.pmod("target_hod", F.lit(24)))
+    flagged = with_holdout(pairs.withColumn("target_hod", F.pmod(utc_hour_of_day(F.col("hour")) + 1, F.lit(24))),
+                           holdout)
     delta = seasonal_change(flagged)
     rows = flagged.join(F.broadcast(delta), "target_hod", "left").select(
-        "deviceId", "hour", "max_t", "mean_t", "label", "holdout", F.coalesce("delta", F.lit(0.0)).alias("delta"),
-        F.lit(None).cast("timestamp").alias("last_hour"),
+        "deviceId", "holdout", "max_t", "label",
+        (F.col("max_t") - F.col("mean_t")).alias("x"),
+        (F.col("label") - F.col("max_t") - F.coalesce("delta", F.lit(0.0))).alias("r"),
+    )
+    tr = ~F.col("holdout")
+    ho = F.col("holdout")
+
+    def s(expr, cond=None):
+        return F.sum(F.when(cond, expr) if cond is not None else expr).cast("double")
+
+    one = F.lit(1.0)
+    stats = rows.groupBy("deviceId").agg(
+        s(one, tr).alias("tn"), s(F.col("x"), tr).alias("tx"), s(F.col("x") ** 2, tr).alias("txx"),
+        s(F.col("r"), tr).alias("tr"), s(F.col("x") * F.col("r"), tr).alias("txr"),
+        s(one, ho).alias("hn"), s(F.col("x"), ho).alias("hx"), s(F.col("x") ** 2, ho).alias("hxx"),
+        s(F.col("r"), ho).alias("hr"), s(F.col("x") * F.col("r"), ho).alias("hxr"), s(F.col("r") ** 2, ho).alias("hrr"),
+        s((F.col("max_t") - F.col("label")) ** 2, ho).alias("hpp"),
+        s(one).alias("n"), s(F.col("x")).alias("sx"), s(F.col("x") ** 2).alias("sxx"),
+        s(F.col("r")).alias("sr"), s(F.col("x") * F.col("r")).alias("sxr"),
+    )
+    c = {k: F.coalesce(F.col(k), F.lit(0.0)) for k in
+         ["tn", "tx", "txx", "tr", "txr", "hn", "hx", "hxx", "hr", "hxr", "hrr", "hpp", "n", "sx", "sxx", "sr", "sxr"]}
+    ta, tb = _ridge_2(c["tn"], c["tx"], c["txx"], c["tr"], c["txr"], ridge)
+    # Held-out squared error of (a + b x - r), expanded into the held-out sums.
+    sse = (c["hn"] * ta * ta + tb * tb * c["hxx"] + c["hrr"] + 2 * ta * tb * c["hx"]
+           - 2 * ta * c["hr"] - 2 * tb * c["hxr"])
+    scored = (c["hn"] > 0) & (c["tn"] > 0)
+    a, b = _ridge_2(c["n"], c["sx"], c["sxx"], c["sr"], c["sxr"], ridge)
+    models = stats.select(
+        "deviceId",
+        c["tn"].cast("long").alias("training_pairs"),
+        a.alias("intercept"),
+        b.alias("coef_spread"),
+        c["hn"].cast("long").alias("holdout_pairs"),
+        F.when(scored, F.sqrt(F.greatest(sse, F.lit(0.0)) / c["hn"])).alias("holdout_rmse"),
+        F.when(scored, F.sqrt(c["hpp"] / c["hn"])).alias("persistence_rmse"),
     )
     last = latest.select(
-        "deviceId", F.lit(None).cast("timestamp").alias("hour"), "max_t", "mean_t",
-        F.lit(None).cast("double").alias("label"), F.lit(False).alias("holdout"),
-        F.lit(None).cast("double").alias("_hod"), F.col("hour").alias("last_hour"),
-    ).withColumn("_hod", F.pmod(utc_hour_of_day(F.col("last_hour")) + 1, F.lit(24)))
-    last = last.join(F.broadcast(delta), last["_hod"] == delta["target_hod"], "left").select(
-        "deviceId", "hour", "max_t", "mean_t", "label", "holdout", F.coalesce("delta", F.lit(0.0)).alias("delta"),
-        "last_hour",
+        "deviceId", F.col("hour").alias("last_hour"), "max_t", "mean_t",
+        F.pmod(utc_hour_of_day(F.col("hour")) + 1, F.lit(24)).alias("target_hod"),
+    ).join(F.broadcast(delta), "target_hod", "left")
+    joined = last.join(models, "deviceId", "left")
+    forecast = (
+        F.col("max_t") + F.coalesce("delta", F.lit(0.0))
+        + F.coalesce("intercept", F.lit(0.0)) + F.coalesce("coef_spread", F.lit(0.0)) * (F.col("max_t") - F.col("mean_t"))
+    )
+    return joined.select(
+        "deviceId",
+        F.coalesce("training_pairs", F.lit(0).cast("long")).alias("training_pairs"),
+        "intercept", "coef_spread",
+        F.coalesce("holdout_pairs", F.lit(0).cast("long")).alias("holdout_pairs"),
+        "holdout_rmse", "persistence_rmse", "last_hour",
+        forecast.alias("forecast_next_hour_max"),
     )
-    grouped = rows.unionByName(last)
-
-    def per_device(pdf: pd.DataFrame) -> pd.DataFrame:
-        device = pdf["deviceId"].iloc[0]
-        tail = pdf[pdf["last_hour"].notna()]
-        data = pdf[pdf["hour"].notna()].sort_values("hour")
-        spread = (data["max_t"] - data["mean_t"]).to_numpy(dtype=float)
-        base = (data["max_t"] + data["delta"]).to_numpy(dtype=float)
-        target = data["label"].to_numpy(dtype=float)
-        held = data["holdout"].to_numpy(dtype=bool)
-        out = {"deviceId": device, "training_pairs": int((~held).sum()), "intercept": None, "coef_spread": None,
-               "holdout_pairs": int(held.sum()), "holdout_rmse": None, "persistence_rmse": None,
-               "last_hour": tail["last_hour"].iloc[0] if len(tail) else None, "forecast_next_hour_max": None}
-        if held.any() and (~held).any():
-            coef = _fit(spread[~held], (target - base)[~held], ridge)
-            pred = base[held] + coef[0] + coef[1] * spread[held]
-            out["holdout_rmse"] = float(np.sqrt(np.mean((pred - target[held]) ** 2)))
-            out["persistence_rmse"] = float(np.sqrt(np.mean((data["max_t"].to_numpy()[held] - target[held]) ** 2)))
-        coef = _fit(spread, target - base, ridge) if len(data) else np.zeros(2)
-        out["intercept"], out["coef_spread"] = float(coef[0]), float(coef[1])
-        if len(tail):
-            t = tail.iloc[0]
-            out["forecast_next_hour_max"] = float(
-                t["max_t"] + t["delta"] + coef[0] + coef[1] * (t["max_t"] - t["mean_t"])
-            )
-        return pd.DataFrame([out])
-
-    return grouped.groupBy("deviceId").applyInPandas(per_device, FORECAST_SCHEMA)
 
 
 def latest_hours(hourly: DataFrame) -> DataFrame:
