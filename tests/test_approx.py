@@ -1,5 +1,5 @@
 """Approximate answers against exact ones computed with DuckDB, within the
-stated error; and the payload survey and preview."""
+stated error; and the payload schema listing and preview."""
 
 import math
 
