@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thermolog.operators.records import distinct_records
 from thermolog.operators.series import with_running_max
-from thermolog.functions.timefn import truncate_to, utc_day
+from thermolog.functions.timefn import ms_to_second, truncate_to, utc_day
 from thermolog.schemas import ARRIVAL_ORDER, KEPT, RECORD_ID
 
 
@@ -193,7 +193,7 @@ def late_backlog_by_day(kept: DataFrame) -> DataFrame:
     """Per UTC reading day: readings, those that arrived on a later UTC day,
     and the largest number of days between reading and arrival. Sizes the
     reprocessing needed when a day is closed before its stragglers arrive."""
-    reading_day = utc_day(F.timestamp_seconds(F.expr("time_ms div 1000")))
+    reading_day = utc_day(F.timestamp_seconds(ms_to_second("time_ms")))
     arrival_day = utc_day("timestamp")
     lag_days = F.datediff(arrival_day, reading_day)
     rows = kept.select(reading_day.alias("day"), lag_days.alias("_lag"))

@@ -27,10 +27,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/thermolog/{purpose}-{uuid.uuid4().hex}"
-
-
-def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
-    """Let ``DataFrame.checkpoint()`` write under the shared root."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_root(spark)}/thermolog/rdd")

@@ -17,8 +17,6 @@ greatest version per (deviceId, time):
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,8 +107,3 @@ def write_partitioned(readings: DataFrame, out_path: str) -> None:
 
 def is_log(df: DataFrame) -> bool:
     return all(c in df.columns for c in VERSION_COLUMNS)
-
-
-def utc_midnight(day) -> dt.datetime:
-    d = parse_day(day)
-    return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)

@@ -31,7 +31,7 @@ from thermolog.operators.topic_audit import latest_commits
 from thermolog.sinks.keyed_table import LOG_COLUMNS, VERSION_COLUMNS, versioned_from_records
 from thermolog.sinks.preview import preview
 from thermolog.schemas import READING_KEY, READING_COLUMNS
-from thermolog.sources.topics import DEFAULT_TOPICS, TopicSource, read_topic_stream
+from thermolog.sources.topics import DEFAULT_TOPICS, TopicSource, read_topic_stream, spread_over_cores
 
 #: Largest commit table broadcast to filter records by saved position; it has
 #: one row per topic partition, so it is far below this on real topics.
@@ -57,7 +57,7 @@ def ingest_batch(
     """Process one micro-batch of records (see module doc)."""
     if batch.isEmpty():
         return
-    labelled = rec.label_records(batch, keep_payload=True).persist()
+    labelled = rec.label_records(spread_over_cores(batch), keep_payload=True).persist()
     try:
         write_batch_output(rec.distinct_records(rec.rejects(labelled)), rejects, batch_id)
         readings = rec.kept_readings(labelled)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermolog.functions.timefn import utc_day
+from thermolog.functions.timefn import ms_to_second, utc_day
 from thermolog.operators import records as rec
 from thermolog.operators.keyed import latest_per_key
 from thermolog.schemas import ARRIVAL_ORDER, KEPT, READING_COLUMNS, RECORD_ID
@@ -94,7 +94,7 @@ def temp_ranges(
     def refresh(labelled: DataFrame, batch_id: int) -> None:
         touched = (
             rec.kept_readings(labelled)
-            .select("deviceId", utc_day(F.timestamp_seconds(F.expr("time_ms div 1000"))).alias("day"))
+            .select("deviceId", utc_day(F.timestamp_seconds(ms_to_second("time_ms"))).alias("day"))
             .distinct()
         )
         # The touched days are few per batch (its arrival window plus stragglers),
@@ -143,7 +143,7 @@ def overheat_alerts(
     hot = labelled.where((F.col("reason") == KEPT) & (F.col("temperature") > above))
     alerts = hot.dropDuplicatesWithinWatermark(RECORD_ID).select(
         "topic", "partition", "offset", "deviceId",
-        F.timestamp_seconds(F.expr("time div 1000")).alias("time"),
+        F.timestamp_seconds(ms_to_second("time")).alias("time"),
         F.col("temperature").cast("int").alias("temperature"),
     )
     writer = alerts.writeStream.outputMode("append").foreachBatch(lambda df, bid: write_batch_output(df, out, bid))
