@@ -37,3 +37,20 @@ CASES = [
 def test_matches_duckdb(spark, request, which, fn, sql):
     base = request.getfixturevalue(which)
     assert_same(rows_of_spark(fn(spark, base)), rows_of_duck(duck(base), sql), fn.__name__)
+
+
+def test_rank_within_groups_splits_a_hot_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from thermolog.operators.series import rank_within_groups
+
+    # Made-up rows: one key holds a third of them, the rest are spread thin.
+    hot = spark.range(3000).select(F.lit("hot").alias("k"), F.col("id").alias("v"))
+    cold = spark.range(6000).select((F.col("id") % 1500).cast("string").alias("k"), F.col("id").alias("v"))
+    df = hot.unionByName(cold)
+    spread = df.repartitionByRange(8, "k", F.col("v").desc()).select("k", F.spark_partition_id().alias("p"))
+    assert spread.where("k = 'hot'").select("p").distinct().count() >= 2
+    ranked = rank_within_groups(df, ["k"], [F.col("v").desc()], "rank", partitions=8)
+    brute = df.select("*", F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").desc())).alias("rank"))
+    assert sorted(ranked.collect()) == sorted(brute.collect())

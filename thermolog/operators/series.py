@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolog.functions.timefn import SECONDS_PER_DAY, epoch_seconds
+from thermolog.session import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
 
@@ -275,3 +276,39 @@ def fill_gaps_linear(readings: DataFrame, day) -> DataFrame:
         .otherwise(bv + (av - bv) * (F.col("s") - bs).cast("double") / (as_ - bs).cast("double"))
     )
     return filled.select("deviceId", F.timestamp_seconds("s").alias("minute"), value.alias("temperature"))
+
+
+def rank_within_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its ``keys`` group
+    in ``order`` — a ``row_number`` that does not need a whole group in one task.
+
+    Rows are range-partitioned on (keys, order), so a group larger than a
+    range partition is split across several tasks. Rows are numbered within
+    each (range partition, group), and each piece is offset by the sizes of
+    the same group's pieces in earlier range partitions, taken from a small
+    per-(partition, group) count table.
+
+    The range boundaries come from a sample, and the partition id is only
+    meaningful for one materialization, so the partitioned rows are written
+    once with a reliable ``checkpoint()`` under the shared checkpoint folder;
+    the numbering and the counts both read that copy, also after an executor
+    is lost.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    piece = ["_pid", *keys]
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*piece).orderBy(*order)))
+    sizes = local.groupBy(*piece).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*piece, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, piece, "inner")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name))

@@ -7,11 +7,11 @@ narrowed first and copies dropped on the record identity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermolog.operators.records import distinct_records
-from thermolog.operators.series import with_running_max
+from thermolog.operators.series import rank_within_groups, with_running_max
 from thermolog.functions.timefn import ms_to_second, truncate_to, utc_day
 from thermolog.schemas import ARRIVAL_ORDER, KEPT, RECORD_ID
 
@@ -116,13 +116,15 @@ def same_second_collisions(kept: DataFrame) -> DataFrame:
 def version_history(kept: DataFrame) -> DataFrame:
     """Every kept record ranked within its (deviceId, second), latest arrival first.
 
-    The window holds one device second; its size is bounded by how many
-    messages a device can send within one second.
+    A busy device can send a flood of messages within one second, so the rank
+    is computed with ``rank_within_groups``, which splits a large device
+    second over several tasks instead of ranking it in one window partition.
     """
-    w = Window.partitionBy("deviceId", "time").orderBy(*[F.col(c).desc() for c in ARRIVAL_ORDER])
-    ranked = kept.select("topic", "partition", "offset", "deviceId", "time", "temperature",
-                         F.row_number().over(w).alias("version"))
-    return ranked.select("*", (F.col("version") > 1).alias("superseded"))
+    base = kept.select("topic", "partition", "offset", "deviceId", "time", "temperature", "timestamp")
+    order = [F.col(c).desc() for c in ARRIVAL_ORDER]
+    ranked = rank_within_groups(base, ["deviceId", "time"], order, "version")
+    return ranked.select("topic", "partition", "offset", "deviceId", "time", "temperature", "version",
+                         (F.col("version") > 1).alias("superseded"))
 
 
 def heavy_hitters(kept: DataFrame, share: float = 0.01) -> DataFrame:

@@ -27,3 +27,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/thermolog/{purpose}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint()`` write below the shared root.
+
+    Spark sets the context's checkpoint folder from ``spark.checkpoint.dir``
+    when it starts; this covers a session whose setting was added later.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_root(spark)}/thermolog/checkpoints")
