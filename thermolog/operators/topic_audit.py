@@ -140,12 +140,13 @@ def heavy_hitters(kept: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("messages") >= F.lit(share) * total)
 
 
-def out_of_order(kept: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+def out_of_order(kept: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Readings whose payload time is older than a reading of the same device
     that arrived before them, with that earlier maximum.
 
     Arrival order is (timestamp, topic, partition, offset); the running maximum
-    is computed per (device, arrival hour) and carried across hours.
+    is computed per (device, arrival minute) and carried across minutes, so a
+    window holds what one device sends in ``bucket_ms``, however busy it is.
     """
     base = kept.select("topic", "partition", "offset", "timestamp", "deviceId", "time_ms")
     bucket = F.floor(F.unix_millis("timestamp") / F.lit(bucket_ms))
