@@ -336,7 +336,7 @@ def reading_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 READING_GAPS_SQL = """
-SELECT deviceId, prev AS gap_start, time AS gap_end, epoch(time) - epoch(prev) AS gap_seconds
+SELECT deviceId, prev AS gap_start, time AS gap_end, CAST(epoch(time) - epoch(prev) AS BIGINT) AS gap_seconds
 FROM (SELECT deviceId, time, lag(time) OVER (PARTITION BY deviceId ORDER BY time) AS prev FROM sensor_readings)
 WHERE prev IS NOT NULL AND epoch(time) - epoch(prev) > 1800
 """

@@ -190,7 +190,7 @@ def topic_volume_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 TOPIC_VOLUME_BY_HOUR_SQL = LABELLED_RECORDS_SQL + """
 SELECT topic, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour, count(*) AS records,
-       sum(coalesce(octet_length("value"), 0)) AS payload_bytes
+       CAST(sum(coalesce(octet_length("value"), 0)) AS BIGINT) AS payload_bytes
 FROM rec GROUP BY 1, 2
 """
 
@@ -204,7 +204,7 @@ SELECT topic, "partition", count(*) AS records,
        count(*) FILTER (WHERE "key" IS NULL) AS null_key_records,
        count(*) FILTER (WHERE octet_length("key") = 0) AS empty_key_records,
        count(DISTINCT "key") FILTER (WHERE octet_length("key") > 0) AS distinct_keys,
-       sum(coalesce(octet_length("value"), 0)) AS payload_bytes
+       CAST(sum(coalesce(octet_length("value"), 0)) AS BIGINT) AS payload_bytes
 FROM rec GROUP BY 1, 2
 """
 
@@ -411,6 +411,7 @@ LATE_READING_BACKLOG_BY_DAY_SQL = LABELLED_RECORDS_SQL + """
 SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS readings,
        count(*) FILTER (WHERE CAST(timezone('UTC', "timestamp") AS DATE) > CAST(timezone('UTC', time) AS DATE))
          AS arrived_later,
-       max(CAST(timezone('UTC', "timestamp") AS DATE) - CAST(timezone('UTC', time) AS DATE)) AS max_days_late
+       CAST(max(CAST(timezone('UTC', "timestamp") AS DATE) - CAST(timezone('UTC', time) AS DATE)) AS INTEGER)
+         AS max_days_late
 FROM kept GROUP BY 1
 """
