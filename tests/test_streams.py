@@ -12,7 +12,7 @@ from thermolog.plans import maintenance, streams
 from thermolog.session import new_work_dir
 from thermolog.sinks.keyed_table import read_log
 from thermolog.sources.topics import TopicSource, read_topic_stream
-from thermolog.streaming import ingest, views
+from thermolog.streaming import ingest
 
 CASES = [
     (streams.ingest_stream, streams.INGEST_STREAM_SQL),

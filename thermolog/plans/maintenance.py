@@ -9,7 +9,6 @@ result reflects the stored table and not just the plan that produced it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermolog.operators import conform
 from thermolog.operators import records as rec

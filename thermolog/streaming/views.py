@@ -23,7 +23,6 @@ from thermolog.functions.timefn import ms_to_second, utc_day
 from thermolog.operators import records as rec
 from thermolog.operators.keyed import latest_per_key
 from thermolog.schemas import ARRIVAL_ORDER, KEPT, READING_COLUMNS, RECORD_ID
-from thermolog.sinks.keyed_table import read_log
 from thermolog.streaming.ingest import ingest_batch, write_batch_output
 
 
