@@ -47,6 +47,7 @@ WHERE regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9
 
 
 def legacy_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the text-time store that cannot be converted, with the reason."""
     return conform.legacy_rejects(load_table(spark, base_dir, LEGACY_STORE))
 
 
@@ -63,6 +64,7 @@ WHERE NOT coalesce(regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:
 
 
 def conform_float_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The single-precision store as stored readings, positions widened exactly."""
     return conform.conform_float(load_table(spark, base_dir, FLOAT_STORE))
 
 

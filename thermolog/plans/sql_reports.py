@@ -48,6 +48,7 @@ def readings_on_day_sql(spark: SparkSession, day) -> DataFrame:
 
 
 def sql_max_temp(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest temperature per device through SQL over the sensor view."""
     _register(spark, base_dir)
     return spark.sql(MAX_TEMP_BY_DEVICE)
 
@@ -56,6 +57,7 @@ SQL_MAX_TEMP_SQL = "SELECT deviceId, max(temperature) AS maxTemp FROM sensor_rea
 
 
 def sql_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counted temperatures per device through SQL over the sensor view."""
     _register(spark, base_dir)
     return spark.sql(COUNT_BY_DEVICE)
 
@@ -64,6 +66,7 @@ SQL_COUNT_SQL = "SELECT deviceId, count(temperature) AS count FROM sensor_readin
 
 
 def sql_readings_on_day(spark: SparkSession, base_dir: str, day=DEFAULT_REPORT_DAY) -> DataFrame:
+    """All readings of one UTC day through SQL over the sensor view."""
     parse_day(day)
     _register(spark, base_dir)
     return readings_on_day_sql(spark, day)

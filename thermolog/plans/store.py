@@ -33,6 +33,7 @@ def read_readings_report(spark: SparkSession, base_dir: str, day=None) -> DataFr
 
 
 def temp_range_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest and lowest temperature of each device over the whole store."""
     return agg.temp_range_per_device(_store(spark, base_dir))
 
 
@@ -43,6 +44,7 @@ FROM sensor_readings GROUP BY deviceId
 
 
 def temp_range_on_day(spark: SparkSession, base_dir: str, day=DEFAULT_REPORT_DAY) -> DataFrame:
+    """Highest and lowest temperature of each device on one UTC day; silent devices are absent."""
     return agg.temp_range_on_day(_store(spark, base_dir), day)
 
 
@@ -56,6 +58,7 @@ GROUP BY deviceId
 
 
 def count_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of non-null temperatures per device (a device of only nulls has 0)."""
     return agg.count_per_device(_store(spark, base_dir))
 
 
@@ -93,6 +96,7 @@ FROM sensor_readings GROUP BY deviceId
 
 
 def readings_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored readings, active devices and missing temperatures per UTC day."""
     return agg.readings_per_day(_store(spark, base_dir))
 
 
@@ -105,6 +109,7 @@ FROM sensor_readings GROUP BY 1
 
 
 def device_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last reading, reading count and active UTC days of every device."""
     return agg.device_activity_summary(_store(spark, base_dir))
 
 
@@ -116,6 +121,7 @@ FROM sensor_readings GROUP BY deviceId
 
 
 def silent_devices_on_day(spark: SparkSession, base_dir: str, day=DEFAULT_REPORT_DAY) -> DataFrame:
+    """Devices that reported before a day but not on it, with their last earlier time."""
     return agg.silent_devices_on_day(_store(spark, base_dir), day)
 
 
@@ -129,6 +135,7 @@ HAVING count(*) FILTER (WHERE time < TIMESTAMPTZ '2024-03-05 00:00:00+00') > 0
 
 
 def device_position_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct positions per device, to tell fixed sensors from moving ones."""
     return agg.device_position_changes(_store(spark, base_dir))
 
 
@@ -140,6 +147,7 @@ FROM sensor_readings WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP
 
 
 def daily_device_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device and UTC day: rows, counted temperatures, max, min and mean."""
     return agg.daily_device_stats(_store(spark, base_dir))
 
 
@@ -152,6 +160,7 @@ FROM sensor_readings GROUP BY 1, 2
 
 
 def hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fleet-wide readings and mean temperature by UTC hour of day."""
     return agg.hourly_profile(_store(spark, base_dir))
 
 
@@ -163,6 +172,7 @@ FROM sensor_readings GROUP BY 1
 
 
 def temp_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored temperatures per ten-degree bucket, nulls in a bucket of their own."""
     return agg.temp_histogram(_store(spark, base_dir))
 
 
@@ -173,6 +183,7 @@ FROM sensor_readings GROUP BY 1
 
 
 def temp_median_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median temperature of each device."""
     return agg.temp_median_per_device(_store(spark, base_dir))
 
 
@@ -184,14 +195,17 @@ FROM sensor_readings GROUP BY deviceId
 
 
 def approx_temp_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 temperature per device from a mergeable sketch."""
     return agg.approx_temp_quantiles(_store(spark, base_dir))
 
 
 def approx_distinct_devices_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct reporting devices per UTC day (HyperLogLog++)."""
     return agg.approx_distinct_devices_per_day(_store(spark, base_dir))
 
 
 def top_hottest_devices_on_day(spark: SparkSession, base_dir: str, day=DEFAULT_REPORT_DAY) -> DataFrame:
+    """The ten devices with the highest temperature on a UTC day."""
     return agg.top_hottest_devices_on_day(_store(spark, base_dir), day)
 
 
@@ -206,6 +220,7 @@ QUALIFY rank <= 10
 
 
 def busiest_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty devices with the most stored readings."""
     return agg.busiest_devices(_store(spark, base_dir))
 
 
@@ -217,6 +232,7 @@ QUALIFY rank <= 20
 
 
 def latest_reading_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's most recent stored reading, all columns."""
     return agg.latest_reading_per_device(_store(spark, base_dir))
 
 
@@ -227,6 +243,7 @@ QUALIFY row_number() OVER (PARTITION BY deviceId ORDER BY time DESC) = 1
 
 
 def invalid_device_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device ids that are not canonical lower-case UUID text, with row counts."""
     return agg.invalid_device_ids(_store(spark, base_dir))
 
 
@@ -238,6 +255,7 @@ GROUP BY deviceId
 
 
 def geo_grid_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices, readings and mean temperature per one-degree cell."""
     return agg.geo_grid_stats(_store(spark, base_dir))
 
 
@@ -249,6 +267,7 @@ FROM sensor_readings WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP
 
 
 def temp_trend_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares temperature trend of each device in degrees per hour."""
     return agg.temp_trend_per_device(_store(spark, base_dir))
 
 
@@ -260,6 +279,7 @@ FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY deviceId
 
 
 def day_over_day_max_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's daily maximum next to the previous calendar day's."""
     return agg.day_over_day_max_change(_store(spark, base_dir))
 
 
@@ -274,6 +294,7 @@ FROM daily d LEFT JOIN daily p ON p.deviceId = d.deviceId AND p.day = d.day - IN
 
 
 def zscore_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from their device's daily mean."""
     return agg.zscore_anomalies(_store(spark, base_dir))
 
 
@@ -289,6 +310,7 @@ FROM s WHERE stddev > 0 AND abs((temperature - mean) / stddev) > 3
 
 
 def tumbling_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device statistics over consecutive five-minute windows."""
     return win.tumbling_window_stats(_store(spark, base_dir))
 
 
@@ -302,6 +324,7 @@ FROM sensor_readings GROUP BY 1, 2, 3
 
 
 def sliding_window_avg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device mean temperature over 15-minute windows sliding by five minutes."""
     return win.sliding_window_avg(_store(spark, base_dir))
 
 
@@ -316,6 +339,7 @@ FROM w GROUP BY deviceId, s
 
 
 def downsample_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per device and minute: rows, last and highest temperature."""
     return win.downsample_per_minute(_store(spark, base_dir))
 
 
@@ -332,6 +356,7 @@ def preview_readings(spark: SparkSession, base_dir: str, n: int = 20) -> DataFra
 
 
 def reading_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silences longer than thirty minutes between a device's stored readings."""
     return series.gaps_longer_than(_store(spark, base_dir), 1800)
 
 
@@ -343,6 +368,7 @@ WHERE prev IS NOT NULL AND epoch(time) - epoch(prev) > 1800
 
 
 def device_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity sessions of each device, split at silences over thirty minutes."""
     return series.sessions(_store(spark, base_dir), 1800)
 
 
@@ -359,6 +385,7 @@ FROM g GROUP BY deviceId, sid
 
 
 def temperature_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings that jump by twenty degrees or more from the previous one."""
     return series.temperature_spikes(_store(spark, base_dir), 20)
 
 
@@ -371,6 +398,7 @@ WHERE pt IS NOT NULL AND abs(temperature - pv) >= 20
 
 
 def consecutive_overheat_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of three or more consecutive readings above 100 degrees."""
     return series.overheat_runs(_store(spark, base_dir), 100, 3)
 
 
@@ -387,6 +415,7 @@ FROM g WHERE hot GROUP BY deviceId, grp HAVING count(*) >= 3
 
 
 def moving_average_temp(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean temperature over each reading and the nine before it."""
     return series.moving_average(_store(spark, base_dir), 10)
 
 
@@ -399,6 +428,7 @@ FROM sensor_readings
 
 
 def fill_gaps_linear(spark: SparkSession, base_dir: str, day=DEFAULT_REPORT_DAY) -> DataFrame:
+    """A device's temperatures on one day on a minute grid, interpolated linearly."""
     return series.fill_gaps_linear(_store(spark, base_dir), day)
 
 

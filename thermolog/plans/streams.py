@@ -57,6 +57,7 @@ def read_topic_stream(spark: SparkSession, base_dir: str, topics=DEFAULT_READ_TO
 
 
 def stream_temp_range_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-device temperature ranges kept current from the record stream."""
     out = new_work_dir(spark, "stream-ranges")
     _run(
         views.temp_ranges(
@@ -68,18 +69,21 @@ def stream_temp_range_per_device(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def device_shadow_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's latest reading kept current from the record stream."""
     out = new_work_dir(spark, "device-shadow")
     _run(views.device_shadow(_all_records(spark, base_dir), f"{out}/shadow", f"{out}/checkpoint", available_now=True))
     return views.read_device_shadow(spark, f"{out}/shadow")
 
 
 def overheat_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert per streamed reading above 100 degrees."""
     out = new_work_dir(spark, "overheat-alerts")
     _run(views.overheat_alerts(_all_records(spark, base_dir), f"{out}/alerts", f"{out}/checkpoint", available_now=True))
     return views.read_overheat_alerts(spark, f"{out}/alerts")
 
 
 def stream_window_stats_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-minute event-time window statistics closed by a watermark."""
     out = new_work_dir(spark, "window-stats")
     _run(views.window_stats(_all_records(spark, base_dir), f"{out}/windows", f"{out}/checkpoint", available_now=True))
     return views.read_window_stats(spark, f"{out}/windows")

@@ -102,6 +102,7 @@ resolved AS (
 
 
 def decode_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct record's payload as text, key dropped."""
     return rec.distinct_records(rec.decode_values(_records(spark, base_dir)))
 
 
@@ -111,6 +112,7 @@ SELECT v AS value, topic, "partition", "offset", "timestamp" FROM labelled
 
 
 def parse_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct record parsed with the fixed envelope schema and labelled."""
     labelled = rec.distinct_records(_labelled(spark, base_dir).drop("timestamp"))
     return labelled.select(
         "topic", "partition", "offset", "deviceId", "temperature", "latitude", "longitude", "time", "reason"
@@ -124,6 +126,7 @@ FROM labelled
 
 
 def flatten_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept messages as flat wire readings with their record identity."""
     return rec.distinct_records(rec.flatten_readings(_labelled(spark, base_dir)))
 
 
@@ -133,6 +136,7 @@ SELECT deviceId, latitude, longitude, temperature, time_ms AS time, topic, "part
 
 
 def normalize_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept readings' times cut to whole seconds, as timestamp and zoned text."""
     return rec.distinct_records(rec.normalize_time(_labelled(spark, base_dir)))
 
 
@@ -155,6 +159,7 @@ SELECT v AS value, reason, topic, "partition", "offset" FROM labelled WHERE reas
 
 
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct unusable records per topic and reason."""
     return audit.reject_summary(_labelled(spark, base_dir))
 
 
@@ -164,6 +169,7 @@ SELECT topic, reason, count(*) AS records FROM labelled WHERE reason <> 'kept' G
 
 
 def replayed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record identities present more than once in the dump, with copy counts."""
     return audit.replayed_records(_records(spark, base_dir))
 
 
@@ -173,6 +179,7 @@ SELECT topic, "partition", "offset", count(*) AS copies FROM sensor_records GROU
 
 
 def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of missing offsets inside each topic partition."""
     return offset_gap_runs(_records(spark, base_dir))
 
 
@@ -185,6 +192,7 @@ FROM p WHERE "offset" - prev > 1
 
 
 def topic_volume_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records and payload bytes per topic and UTC hour of arrival."""
     return audit.topic_volume_by_hour(_records(spark, base_dir))
 
 
@@ -196,6 +204,7 @@ FROM rec GROUP BY 1, 2
 
 
 def partition_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records, key spread and payload bytes per topic partition."""
     return audit.partition_load(_records(spark, base_dir))
 
 
@@ -210,6 +219,7 @@ FROM rec GROUP BY 1, 2
 
 
 def ingest_volume_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per topic and arrival day, with per-topic and grand totals."""
     return audit.ingest_volume_rollup(_records(spark, base_dir))
 
 
@@ -220,6 +230,7 @@ FROM rec GROUP BY ROLLUP (topic, CAST(timezone('UTC', "timestamp") AS DATE))
 
 
 def arrival_delay_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic arrival delays of kept readings: late, early, max and mean."""
     return audit.arrival_delay_stats(_kept(spark, base_dir))
 
 
@@ -232,10 +243,12 @@ FROM kept GROUP BY topic
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and tail arrival delays per topic."""
     return audit.approx_arrival_delay_quantiles(_kept(spark, base_dir))
 
 
 def late_readings_per_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices with readings arriving over a minute late, with how late."""
     return audit.late_readings_per_device(_kept(spark, base_dir))
 
 
@@ -246,6 +259,7 @@ FROM kept WHERE delay_ms > 60000 GROUP BY deviceId
 
 
 def out_of_order_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings arriving after a newer reading of the same device."""
     return audit.out_of_order(_kept(spark, base_dir))
 
 
@@ -259,6 +273,7 @@ WHERE time_ms < prior
 
 
 def same_second_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device seconds with several messages and the value that survives."""
     return audit.same_second_collisions(_kept(spark, base_dir))
 
 
@@ -270,6 +285,7 @@ FROM kept GROUP BY deviceId, time HAVING count(*) >= 2
 
 
 def readings_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every kept message ranked within its device second, latest first."""
     return audit.version_history(_kept(spark, base_dir))
 
 
@@ -281,6 +297,7 @@ FROM kept WINDOW w AS (PARTITION BY deviceId, time ORDER BY "timestamp" DESC, to
 
 
 def approx_heavy_hitter_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices sending at least one percent of all kept messages."""
     return audit.heavy_hitters(_kept(spark, base_dir), 0.01)
 
 
@@ -367,6 +384,7 @@ WHERE s.deviceId IS NULL OR r.deviceId IS NULL
 
 
 def latest_committed_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each consumer group's saved position per topic partition."""
     return audit.latest_commits(load_table(spark, base_dir, OFFSETS))
 
 
@@ -377,6 +395,7 @@ QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition" ORDER BY co
 
 
 def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records each consumer group still has to read per topic partition."""
     return audit.consumer_lag(load_table(spark, base_dir, OFFSETS), _records(spark, base_dir))
 
 
