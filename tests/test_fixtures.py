@@ -41,6 +41,8 @@ AWKWARD = [
     ("{'data':{'deviceId':'q','time':1000}}", "corrupt"),
     ("ping 12", "corrupt"),
     ("   ", "corrupt"),
+    ('{"data":{"deviceId":"t","time":1000}} trailing', "corrupt"),
+    ('  {"data":{"deviceId":"w","time":1000}}  ', "kept"),
     ('{"other":1}', "missing_key"),
     ('{"data":null}', "missing_key"),
     ('{"data":{"temperature":1,"time":1000}}', "missing_key"),
@@ -73,7 +75,8 @@ def test_rejects_keep_payload_and_reason(spark):
     rej = rec.rejects(rec.label_records(_records(spark, [p for p, _ in AWKWARD]), keep_payload=True))
     rows = {r.offset: r for r in rej.collect()}
     assert rows[0].value == '{"not json "}' and rows[0].reason == "corrupt"
-    assert rows[12].value == "" and rows[13].value is None
+    payloads = [p for p, _ in AWKWARD]
+    assert rows[payloads.index("")].value == "" and rows[payloads.index(None)].value is None
 
 
 STORE = [

@@ -57,7 +57,12 @@ def reject_reason(text: Column, parsed: Column) -> Column:
     high_ms = MAX_EPOCH_SECOND * 1000 + 999
     return (
         F.when(text.isNull() | (F.length(text) == 0), F.lit(MISSING_KEY))
-        .when(parsed.getField(CORRUPT_FIELD).isNotNull() | (F.trim(text) == ""), F.lit(CORRUPT))
+        # The JSON reader stops after the first value, so text after the object
+        # is caught here: one object must end with its closing brace.
+        .when(
+            parsed.getField(CORRUPT_FIELD).isNotNull() | ~F.rtrim(text).endswith("}"),
+            F.lit(CORRUPT),
+        )
         .when(data.isNull() | data.getField("deviceId").isNull() | time_ms.isNull(), F.lit(MISSING_KEY))
         .when(
             (temperature.isNotNull() & ((temperature < INT32_MIN) | (temperature > INT32_MAX)))
