@@ -89,3 +89,10 @@ def test_window_stats_close_by_watermark(spark, small_dir):
     assert set(df.columns) >= {"deviceId", "window_start", "window_end", "readings"}
     bad = df.where((F.unix_seconds("window_end") - F.unix_seconds("window_start")) != 300)
     assert bad.count() == 0
+
+
+def test_window_stats_match_brute_force(spark, mid_dir):
+    """One availableNow run: every window ending at or before the watermark
+    (latest reading time minus ten minutes) is emitted, with exact figures."""
+    got = rows_of_spark(streams.stream_window_stats_watermarked(spark, mid_dir))
+    assert_same(got, rows_of_duck(duck(mid_dir), streams.STREAM_WINDOW_STATS_WATERMARKED_SQL))

@@ -166,12 +166,15 @@ def window_stats(
 ) -> StreamingQuery:
     """Per device ``width`` event-time windows of reading time, emitted once
     the watermark (max reading time minus ``lateness``) passes their end;
-    readings arriving after their window closed are dropped. Readings stamped
-    after their own arrival (device clock ahead) would drag the watermark
-    forward and close windows early, so they are left out."""
+    readings arriving after their window closed are dropped, and a replayed
+    record counts once. Readings stamped after their own arrival (device clock
+    ahead) would drag the watermark forward and close windows early, so they
+    are left out."""
     kept = rec.kept_readings(rec.label_records(records)).where(F.col("time") <= F.col("timestamp"))
     stats = (
         kept.withWatermark("time", lateness)
+        # A replayed copy counts once; its state expires with the watermark.
+        .dropDuplicatesWithinWatermark(RECORD_ID)
         .groupBy("deviceId", F.window("time", width).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
