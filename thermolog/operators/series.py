@@ -240,42 +240,37 @@ def fill_gaps_linear(readings: DataFrame, day) -> DataFrame:
     non-null reading of ``day``: the reading at that minute, else linear in time
     between the nearest readings before and after.
 
-    Works on one day, so a device contributes at most 86,400 readings and
-    1,440 grid points to its window.
+    Each reading is paired with the device's next one (a ``lead`` over one
+    device's day, at most 86,400 rows), and the whole minutes in
+    ``[this, next)`` are generated from the pair and interpolated on the spot;
+    the last reading adds its own minute when it falls on one. Devices with
+    fewer than two distinct times give nothing.
     """
     from thermolog.functions.timefn import on_utc_day
 
     used = readings.where(on_utc_day("time", day) & F.col("temperature").isNotNull()).select(
         "deviceId", epoch_seconds("time").alias("s"), F.col("temperature").cast("double").alias("v")
     )
-    span = used.groupBy("deviceId").agg(F.min("s").alias("lo"), F.max("s").alias("hi"), F.countDistinct("s").alias("n"))
-    span = span.where(F.col("n") >= 2)
-    first_minute = F.ceil(F.col("lo") / F.lit(60)) * 60
-    last_minute = F.floor(F.col("hi") / F.lit(60)) * 60
-    grid = span.where(first_minute <= last_minute).select(
-        "deviceId", F.explode(F.sequence(first_minute, last_minute, F.lit(60).cast("long"))).alias("s")
+    w = Window.partitionBy("deviceId").orderBy("s")
+    paired = used.select(
+        "*", F.lead("s").over(w).alias("s1"), F.lead("v").over(w).alias("v1"),
+        F.lag("s").over(w).alias("s_prev"),
     )
-    points = used.select("deviceId", "s", "v", F.lit(0).alias("_grid")).unionByName(
-        grid.select("deviceId", "s", F.lit(None).cast("double").alias("v"), F.lit(1).alias("_grid"))
+    first_minute = F.ceil(F.col("s") / F.lit(60)) * 60
+    # Whole minutes m with s <= m < s1; the last reading (no s1) covers only
+    # its own time, and only when a device has an earlier reading.
+    last_minute = F.when(
+        F.col("s1").isNotNull(), F.ceil(F.col("s1") / F.lit(60)) * 60 - 60
+    ).when(F.col("s_prev").isNotNull() & (F.pmod(F.col("s"), F.lit(60)) == 0), F.col("s"))
+    spans = paired.where(last_minute.isNotNull() & (first_minute <= last_minute)).select(
+        "deviceId", "s", "v", "s1", "v1",
+        F.explode(F.sequence(first_minute, last_minute, F.lit(60).cast("long"))).alias("m"),
     )
-    order = ["s", "_grid"]
-    back = Window.partitionBy("deviceId").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    ahead = Window.partitionBy("deviceId").orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
-    known = F.when(F.col("v").isNotNull(), F.struct("s", "v"))
-    filled = points.select(
-        "deviceId",
-        "s",
-        "_grid",
-        F.last(known, ignorenulls=True).over(back).alias("_b"),
-        F.first(known, ignorenulls=True).over(ahead).alias("_a"),
-    ).where(F.col("_grid") == 1)
-    bs, bv, as_, av = (F.col("_b.s"), F.col("_b.v"), F.col("_a.s"), F.col("_a.v"))
-    value = (
-        F.when(bs == F.col("s"), bv)
-        .when(as_ == F.col("s"), av)
-        .otherwise(bv + (av - bv) * (F.col("s") - bs).cast("double") / (as_ - bs).cast("double"))
+    value = F.when(F.col("m") == F.col("s"), F.col("v")).otherwise(
+        F.col("v") + (F.col("v1") - F.col("v")) * (F.col("m") - F.col("s")).cast("double")
+        / (F.col("s1") - F.col("s")).cast("double")
     )
-    return filled.select("deviceId", F.timestamp_seconds("s").alias("minute"), value.alias("temperature"))
+    return spans.select("deviceId", F.timestamp_seconds("m").alias("minute"), value.alias("temperature"))
 
 
 def rank_within_groups(
