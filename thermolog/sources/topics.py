@@ -98,10 +98,13 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     round-robin; a large input already splits into many tasks and is left as
     it is, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the input as it is.
+        return df
+    return df.repartition(cores) if tasks < cores else df
 
 
 def read_all_topics(spark: SparkSession, source: TopicSource, distinct: bool = False) -> DataFrame:
@@ -115,10 +118,16 @@ def read_all_topics(spark: SparkSession, source: TopicSource, distinct: bool = F
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a file, on whatever filesystem holds it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(p) and fs.getFileStatus(p).isFile()
+    except Exception:
+        # Without a JVM gateway (Spark Connect) only local paths can be checked.
+        import os
+
+        return os.path.isfile(path)
 
 
 def read_topic_stream(
