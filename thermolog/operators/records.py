@@ -1,10 +1,12 @@
 """From topic records to readings: decode, parse, label, flatten, cut time.
 
-Every step is a projection of built-in expressions, so a whole chain runs in
-one whole-stage-codegen span per task with no shuffle. Replayed copies of a
-record are identical rows, so where copies must count once the caller drops
-them *after* narrowing the rows (``distinct_records``), which shuffles a few
-typed columns instead of raw payloads.
+Every step is built from Spark expressions and runs within each task with no
+shuffle: the projections, label filter and partial aggregates of a job are
+compiled by whole-stage codegen, and the JSON parse runs once per message in
+the Generate node between them. Replayed copies of a record are identical
+rows, so where copies must count once the caller drops them *after*
+narrowing the rows (``distinct_records``), which shuffles a few typed columns
+instead of raw payloads.
 """
 
 from __future__ import annotations
