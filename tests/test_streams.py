@@ -96,3 +96,14 @@ def test_window_stats_match_brute_force(spark, mid_dir):
     (latest reading time minus ten minutes) is emitted, with exact figures."""
     got = rows_of_spark(streams.stream_window_stats_watermarked(spark, mid_dir))
     assert_same(got, rows_of_duck(duck(mid_dir), streams.STREAM_WINDOW_STATS_WATERMARKED_SQL))
+
+
+def test_empty_input_gives_an_empty_table(spark):
+    out = new_work_dir(spark, "test-empty")
+    spark.createDataFrame([], "key binary, value binary, topic string, partition int, offset bigint, "
+                              "timestamp timestamp, timestampType int").write.parquet(f"{out}/in")
+    q = ingest.ingest_stream(read_topic_stream(spark, TopicSource(path=f"{out}/in"), "sensor-test", "earliest"),
+                             f"{out}/t", f"{out}/ck", f"{out}/rej", available_now=True)
+    q.awaitTermination()
+    table = read_log(spark, f"{out}/t")
+    assert table.count() == 0 and table.columns == ["deviceId", "temperature", "latitude", "longitude", "time"]

@@ -18,11 +18,12 @@ greatest version per (deviceId, time):
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from thermolog.functions.timefn import parse_day, parse_instant, utc_day
 from thermolog.operators.keyed import READING_VALUES, latest_per_key
-from thermolog.schemas import READING_COLUMNS, READING_KEY
+from thermolog.schemas import READING_COLUMNS, READING_KEY, READING_SCHEMA
 
 #: Version columns stored with every row of the log, compared in this order.
 VERSION_COLUMNS = ["v_time", "v_topic", "v_partition", "v_offset"]
@@ -71,8 +72,17 @@ def upsert_readings(readings: DataFrame, path: str, version_time, label: str = "
 
 
 def read_log(spark: SparkSession, path: str, day=None) -> DataFrame:
-    """The keyed table held by a log: one row per key, greatest version wins."""
-    log = spark.read.parquet(path)
+    """The keyed table held by a log: one row per key, greatest version wins.
+
+    A log no write has reached yet (an ingest that has only seen empty or
+    rejected input) reads as an empty table.
+    """
+    try:
+        log = spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], READING_SCHEMA)
     if day is not None:
         log = log.where(F.col("day") == F.lit(parse_day(day)))
     resolved = latest_per_key(log, ["day", *READING_KEY], VERSION_COLUMNS, READING_VALUES)
