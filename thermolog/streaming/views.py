@@ -91,11 +91,7 @@ def temp_ranges(
     spark = records.sparkSession
 
     def refresh(labelled: DataFrame, batch_id: int) -> None:
-        touched = (
-            rec.kept_readings(labelled)
-            .select("deviceId", utc_day(F.timestamp_seconds(ms_to_second("time_ms"))).alias("day"))
-            .distinct()
-        )
+        touched = rec.kept_readings(labelled).select("deviceId", utc_day("time").alias("day")).distinct()
         # The touched days are few per batch (its arrival window plus stragglers),
         # so they are listed to let the table read prune day folders.
         days = [r["day"] for r in touched.select("day").distinct().collect()]
