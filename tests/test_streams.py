@@ -107,3 +107,17 @@ def test_empty_input_gives_an_empty_table(spark):
     q.awaitTermination()
     table = read_log(spark, f"{out}/t")
     assert table.count() == 0 and table.columns == ["deviceId", "temperature", "latitude", "longitude", "time"]
+
+
+def test_native_store_receives_one_row_per_key_per_batch(spark, small_dir):
+    """A store that overwrites by key gets each batch reduced to its last
+    arrival per key; Parquet stands in for it here."""
+    out = new_work_dir(spark, "test-native")
+    source = TopicSource(path=f"{small_dir}/sensor_records.parquet")
+    q = ingest.ingest_stream(read_topic_stream(spark, source, "sensor-events,sensor-test", "earliest"),
+                             f"{out}/unused", f"{out}/ck", f"{out}/rej", available_now=True,
+                             native_store={"format": "parquet", "options": {"path": f"{out}/store"}})
+    q.awaitTermination()
+    written = spark.read.parquet(f"{out}/store")
+    batch = maintenance.ingest_topic_batch(spark, small_dir, topics="sensor-events,sensor-test")
+    assert rows_of_spark(written) == rows_of_spark(batch)

@@ -117,3 +117,24 @@ def write_partitioned(readings: DataFrame, out_path: str) -> None:
 
 def is_log(df: DataFrame) -> bool:
     return all(c in df.columns for c in VERSION_COLUMNS)
+
+
+def latest_in_batch(readings: DataFrame) -> DataFrame:
+    """One row per (deviceId, time) of a batch of record-derived readings: the
+    last to arrive (record timestamp, topic, partition, offset)."""
+    from thermolog.operators.keyed import resolve_readings
+
+    return resolve_readings(readings)
+
+
+def upsert_native(readings: DataFrame, format: str, options: dict) -> None:
+    """Append a batch to a store that overwrites rows by key on its own (for
+    example ``format="org.apache.spark.sql.cassandra"`` with ``keyspace`` and
+    ``table`` options).
+
+    The batch is first reduced to its last arrival per key, so the store's own
+    overwrite keeps the right row whatever order the batch's rows are written
+    in. Rows from later batches overwrite earlier ones by key, as the store
+    does for any write.
+    """
+    latest_in_batch(readings).write.format(format).options(**options).mode("append").save()

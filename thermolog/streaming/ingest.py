@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thermolog.operators import records as rec
 from thermolog.operators.keyed import latest_per_key
 from thermolog.operators.topic_audit import latest_commits
-from thermolog.sinks.keyed_table import LOG_COLUMNS, VERSION_COLUMNS, versioned_from_records
+from thermolog.sinks.keyed_table import LOG_COLUMNS, VERSION_COLUMNS, upsert_native, versioned_from_records
 from thermolog.sinks.preview import preview
 from thermolog.schemas import READING_KEY, READING_COLUMNS
 from thermolog.sources.topics import DEFAULT_TOPICS, TopicSource, read_topic_stream, spread_over_cores
@@ -53,8 +53,14 @@ def ingest_batch(
     rejects: str,
     preview_rows: int = 0,
     after_write: Callable[[DataFrame, int], None] | None = None,
+    native_store: dict | None = None,
 ) -> None:
-    """Process one micro-batch of records (see module doc)."""
+    """Process one micro-batch of records (see module doc).
+
+    With ``native_store`` (``{"format": ..., "options": {...}}``) readings go
+    to a store that overwrites by key itself, one row per key per batch,
+    instead of the versioned log at ``table``.
+    """
     if batch.isEmpty():
         return
     labelled = rec.label_records(spread_over_cores(batch), keep_payload=True).persist()
@@ -63,12 +69,15 @@ def ingest_batch(
         readings = rec.kept_readings(labelled)
         if preview_rows:
             preview(readings.select(*READING_COLUMNS), preview_rows)
-        rows = versioned_from_records(readings)
-        # One row per key and day per batch keeps the log small.
-        key = ["day", *READING_KEY]
-        values = [c for c in LOG_COLUMNS if c not in key and c not in VERSION_COLUMNS]
-        newest = latest_per_key(rows, key, VERSION_COLUMNS, values, with_order=True)
-        write_batch_output(newest.select(*LOG_COLUMNS), table, batch_id, ["day"])
+        if native_store is not None:
+            upsert_native(readings, native_store["format"], native_store.get("options", {}))
+        else:
+            rows = versioned_from_records(readings)
+            # One row per key and day per batch keeps the log small.
+            key = ["day", *READING_KEY]
+            values = [c for c in LOG_COLUMNS if c not in key and c not in VERSION_COLUMNS]
+            newest = latest_per_key(rows, key, VERSION_COLUMNS, values, with_order=True)
+            write_batch_output(newest.select(*LOG_COLUMNS), table, batch_id, ["day"])
         if after_write is not None:
             after_write(labelled, batch_id)
     finally:
@@ -85,14 +94,16 @@ def ingest_stream(
     preview_rows: int = 0,
     after_write: Callable[[DataFrame, int], None] | None = None,
     query_name: str | None = None,
+    native_store: dict | None = None,
 ) -> StreamingQuery:
     """Start ingesting a stream of records (``sources.topics.read_topic_stream``).
 
     ``available_now`` processes what is there and stops (tests, backfills);
-    otherwise a processing-time trigger fires every ``trigger``.
+    otherwise a processing-time trigger fires every ``trigger``. See
+    ``ingest_batch`` for ``native_store``.
     """
     writer = records.writeStream.foreachBatch(
-        lambda df, bid: ingest_batch(df, bid, table, rejects, preview_rows, after_write)
+        lambda df, bid: ingest_batch(df, bid, table, rejects, preview_rows, after_write, native_store)
     ).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
