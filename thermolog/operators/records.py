@@ -36,7 +36,7 @@ def label_records(records: DataFrame, keep_payload: bool = False) -> DataFrame:
     Output: trace columns, ``deviceId``, ``temperature`` (bigint), ``latitude``,
     ``longitude``, ``time`` (epoch ms as sent) and ``reason``. The five fields
     are filled only for kept messages. With ``keep_payload`` the decoded text
-    is kept as ``value`` for quarantine.
+    of unusable messages is kept as ``value`` for quarantine (null for kept).
     """
     text = F.col("value").cast("string")
     stage = records.select(*TRACE_COLUMNS, text.alias("value"))
@@ -61,7 +61,9 @@ def label_records(records: DataFrame, keep_payload: bool = False) -> DataFrame:
         "reason",
     ]
     if keep_payload:
-        cols.append("value")
+        # Only unusable messages need their payload (for quarantine and replay);
+        # dropping it from kept rows keeps cached batches small.
+        cols.append(F.when(~kept, F.col("value")).alias("value"))
     return stage.select(*cols)
 
 

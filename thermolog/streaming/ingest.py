@@ -42,6 +42,10 @@ def write_batch_output(df: DataFrame, path: str, batch_id: int, partition_by: li
     """Write one micro-batch's rows under ``batch=<id>``, replacing a previous
     attempt of the same batch and nothing else."""
     out = df.withColumn("batch", F.lit(batch_id).cast("long"))
+    if partition_by:
+        # Cluster rows by folder so each task writes few files; adaptive
+        # execution splits a large folder over several tasks.
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*(partition_by or []), "batch").parquet(path)
 
