@@ -4,7 +4,7 @@ A window partitioned by device alone sends a device's whole history to one
 task, and one busy device can hold a large share of all rows. These helpers
 split each series into *buckets* that keep its order (a UTC day of ``time``
 for the keyed store, which holds at most 86,400 rows per device and day; an
-arrival hour for raw records; a block of offsets for a topic partition). The
+arrival minute for raw records; a block of offsets for a topic partition). The
 window runs per (series, bucket), and the little that crosses a bucket edge —
 the last row, a running maximum, the last few rows — is carried over through a
 small per-(series, bucket) table that is windowed by series. Results equal
