@@ -12,7 +12,7 @@ from thermolog.plans import maintenance, streams
 from thermolog.session import new_work_dir
 from thermolog.sinks.keyed_table import read_log
 from thermolog.sources.topics import TopicSource, read_topic_stream
-from thermolog.streaming import ingest
+from thermolog.streaming import ingest, views
 
 CASES = [
     (streams.ingest_stream, streams.INGEST_STREAM_SQL),
@@ -121,3 +121,19 @@ def test_native_store_receives_one_row_per_key_per_batch(spark, small_dir):
     written = spark.read.parquet(f"{out}/store")
     batch = maintenance.ingest_topic_batch(spark, small_dir, topics="sensor-events,sensor-test")
     assert rows_of_spark(written) == rows_of_spark(batch)
+
+
+def test_alerts_survive_unordered_replay_over_batches(spark, mid_dir):
+    """Records replayed out of order over several batches lose no alert and
+    alert once per record."""
+    folder, paths = _split_dump(spark, mid_dir, 3)
+    out = new_work_dir(spark, "test-alerts")
+    staging = f"{out}/incoming"
+    for p in reversed(paths):
+        spark.read.parquet(p).write.mode("append").parquet(staging)
+    source = TopicSource(path=staging, options={"maxFilesPerTrigger": "1"})
+    q = views.overheat_alerts(read_topic_stream(spark, source, "sensor-events,sensor-test,sensor", "earliest"),
+                              f"{out}/alerts", f"{out}/ck", available_now=True)
+    q.awaitTermination()
+    got = rows_of_spark(views.read_overheat_alerts(spark, f"{out}/alerts"))
+    assert_same(got, rows_of_duck(duck(mid_dir), streams.OVERHEAT_ALERTS_SQL))

@@ -5,7 +5,8 @@
 * ``temp_ranges``: each device's highest and lowest temperature over the keyed
   table, recomputed per batch for the (device, day) pairs the batch touched,
   so corrections replace the values they supersede.
-* ``overheat_alerts``: every kept reading above a threshold, once per record.
+* ``overheat_alerts``: every kept reading above a threshold, once per record
+  when read.
 * ``window_stats``: per device event-time windows closed by a watermark.
 * ``record_log``: the records themselves, one row per record identity.
 
@@ -126,26 +127,34 @@ def overheat_alerts(
     out: str,
     checkpoint: str,
     above: int = 100,
-    replay_horizon: str = "1 hour",
     available_now: bool = False,
     trigger: str = "5 seconds",
 ) -> StreamingQuery:
     """Append one alert per kept record hotter than ``above``, superseded and
-    late readings included. A replayed copy of a record within
-    ``replay_horizon`` of record time is dropped by streaming deduplication
-    (bounded state); per-batch outputs replace a failed attempt."""
-    labelled = rec.label_records(records.withWatermark("timestamp", replay_horizon))
+    late readings included.
+
+    Copies within a batch are dropped before the write, and each batch's
+    output replaces a failed attempt of the same batch, so a restart adds no
+    duplicate. A replayed copy that lands in a later batch is dropped when the
+    alerts are read (``read_overheat_alerts``): deduplicating it in the stream
+    would need either unbounded state or a watermark, and a watermark would
+    silently drop alerts for records replayed out of order.
+    """
+    labelled = rec.label_records(records)
     hot = labelled.where((F.col("reason") == KEPT) & (F.col("temperature") > above))
-    alerts = hot.dropDuplicatesWithinWatermark(RECORD_ID).select(
+    alerts = hot.select(
         "topic", "partition", "offset", "deviceId",
         F.timestamp_seconds(ms_to_second("time")).alias("time"),
         F.col("temperature").cast("int").alias("temperature"),
     )
-    writer = alerts.writeStream.outputMode("append").foreachBatch(lambda df, bid: write_batch_output(df, out, bid))
+    writer = alerts.writeStream.outputMode("append").foreachBatch(
+        lambda df, bid: write_batch_output(rec.distinct_records(df), out, bid)
+    )
     return _start(writer, checkpoint, available_now, trigger)
 
 
 def read_overheat_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Alerts so far, one per record."""
     return spark.read.parquet(out).drop("batch").distinct()
 
 
