@@ -137,3 +137,24 @@ def test_alerts_survive_unordered_replay_over_batches(spark, mid_dir):
     q.awaitTermination()
     got = rows_of_spark(views.read_overheat_alerts(spark, f"{out}/alerts"))
     assert_same(got, rows_of_duck(duck(mid_dir), streams.OVERHEAT_ALERTS_SQL))
+
+
+def test_shadow_and_ranges_survive_unordered_replay_over_batches(spark, mid_dir):
+    folder, paths = _split_dump(spark, mid_dir, 3)
+    out = new_work_dir(spark, "test-views")
+    staging = f"{out}/incoming"
+    for p in reversed(paths):
+        spark.read.parquet(p).write.mode("append").parquet(staging)
+    source = TopicSource(path=staging, options={"maxFilesPerTrigger": "1"})
+
+    def stream():
+        return read_topic_stream(spark, source, "sensor-events,sensor-test,sensor", "earliest")
+
+    views.device_shadow(stream(), f"{out}/shadow", f"{out}/ck1", available_now=True).awaitTermination()
+    views.temp_ranges(stream(), f"{out}/t", f"{out}/rej", f"{out}/ranges", f"{out}/ck2",
+                      available_now=True).awaitTermination()
+    con = duck(mid_dir)
+    assert_same(rows_of_spark(views.read_device_shadow(spark, f"{out}/shadow")),
+                rows_of_duck(con, streams.DEVICE_SHADOW_STREAM_SQL))
+    assert_same(rows_of_spark(views.read_temp_ranges(spark, f"{out}/ranges")),
+                rows_of_duck(con, streams.STREAM_TEMP_RANGE_PER_DEVICE_SQL))
