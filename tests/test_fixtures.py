@@ -170,3 +170,12 @@ def test_negative_epoch_truncates_toward_zero(spark):
     p = '{"data":{"deviceId":"a","time":-1500}}'
     row = rec.normalize_time(rec.label_records(_records(spark, [p]))).first()
     assert row.time_text == "1969-12-31 23:59:59Z"
+
+
+def test_device_report_answers(spark, small_store):
+    ranges, counts, on_day = agg.device_report_answers(agg.device_report(small_store, "2018-06-05"))
+    assert {r.deviceId: (r.maxTemperature, r.minTemperature) for r in ranges.collect()} == {
+        "a": (130, 0), "b": (20, 20), "c": (None, None), "d": (7, 7)}
+    assert {r.deviceId: r["count"] for r in counts.collect()} == {"a": 4, "b": 1, "c": 0, "d": 1}
+    assert {r.deviceId: (r.maxTemperature, r.minTemperature) for r in on_day.collect()} == {
+        "a": (130, 46), "b": (20, 20)}

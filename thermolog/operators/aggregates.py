@@ -73,6 +73,23 @@ def device_report(readings: DataFrame, day) -> DataFrame:
     )
 
 
+def device_report_answers(report: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three answers of a ``device_report``: per-device range, counted
+    temperatures, and range on the report day (devices without a recorded
+    temperature that day are absent). All three are projections of the one
+    aggregate."""
+    ranges = report.select("deviceId", "maxTemperature", "minTemperature")
+    counts = report.select("deviceId", "count")
+    on_day = report.where(
+        F.col("dayMaxTemperature").isNotNull() | F.col("dayMinTemperature").isNotNull()
+    ).select(
+        "deviceId",
+        F.col("dayMaxTemperature").alias("maxTemperature"),
+        F.col("dayMinTemperature").alias("minTemperature"),
+    )
+    return ranges, counts, on_day
+
+
 def daily_device_stats(readings: DataFrame) -> DataFrame:
     """Per device and UTC day: rows, counted temperatures, max, min and mean."""
     return readings.groupBy("deviceId", utc_day("time").alias("day")).agg(

@@ -76,13 +76,8 @@ def device_report(spark: SparkSession, base_dir: str, day=DEFAULT_REPORT_DAY, sh
     report = agg.device_report(_store(spark, base_dir), day)
     if show:
         report = report.persist()
-        preview(report.select("deviceId", "maxTemperature", "minTemperature"))
-        preview(report.select("deviceId", "count"))
-        preview(
-            report.where("dayMaxTemperature IS NOT NULL OR dayMinTemperature IS NOT NULL").select(
-                "deviceId", "dayMaxTemperature", "dayMinTemperature"
-            )
-        )
+        for answer in agg.device_report_answers(report):
+            preview(answer)
     return report
 
 
