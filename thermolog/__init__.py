@@ -13,6 +13,7 @@ Layout:
 * ``sinks``      keyed-table writes, record publishing, previews
 * ``streaming``  Structured Streaming ingest and stateful views
 * ``plans``      complete jobs over a folder of tables, one per report
+* ``cli``        ``python -m thermolog run <job> --tables <folder>``
 """
 
 __version__ = "0.1.0"
