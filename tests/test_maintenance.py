@@ -104,3 +104,18 @@ def test_encode_then_parse_is_identity(spark, odd_dir):
     back = rec.kept_readings(rec.label_records(records)).select(*READING_COLUMNS)
     assert rec.label_records(records).where("reason <> 'kept'").count() == 0
     assert rows_of_spark(back) == rows_of_spark(store)
+
+
+def test_publish_stream_round_trip(spark, small_dir):
+    from thermolog.sinks.records import publish_stream
+    from thermolog.schemas import READING_SCHEMA
+
+    out = new_work_dir(spark, "test-publish-stream")
+    store = load_table(spark, small_dir, "sensor_readings").select(*READING_COLUMNS)
+    store.repartition(3).write.parquet(f"{out}/in")
+    stream = spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{out}/in")
+    publish_stream(stream, TopicSource(path=f"{out}/records"), f"{out}/ck", available_now=True).awaitTermination()
+    records = spark.read.parquet(f"{out}/records")
+    assert records.select("partition", "offset").distinct().count() == records.count()
+    back = m.ingest_records_batch(spark, TopicSource(path=f"{out}/records"), "sensor-test")
+    assert rows_of_spark(back) == rows_of_spark(store)

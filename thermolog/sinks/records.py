@@ -113,3 +113,40 @@ def publish_readings(
     records.select([f.name for f in RECORD_SCHEMA.fields]).write.mode("append").format(sink.format).options(
         **sink.options
     ).save(sink.path)
+
+
+def publish_stream(
+    readings: DataFrame,
+    sink: TopicSource,
+    checkpoint: str,
+    topic: str = "sensor-test",
+    partitions: int = 8,
+    available_now: bool = False,
+    trigger: str = "5 seconds",
+):
+    """Publish a stream of readings to ``topic`` as it arrives.
+
+    Kafka gets the encoded records through Spark's Kafka sink (offsets and
+    times assigned by the broker). Offline, each micro-batch becomes record
+    files keyed by device; its offsets continue after the batch id's block
+    (``batch_id * 2**32`` plus the dense offset within the batch), so they
+    are unique and ordered per partition across batches, and a re-run batch
+    rewrites the same records.
+    """
+    if sink.is_kafka:
+        enc = encode_envelopes(readings).select(
+            F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value")
+        )
+        writer = enc.writeStream.format("kafka").options(**sink.options).option("topic", topic)
+    else:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            records = to_records(batch, topic, partitions, "1970-01-01T00:00:00+00:00")
+            records = records.withColumn("offset", F.col("offset") + F.lit(batch_id * 2**32))
+            out = records.withColumn("batch", F.lit(batch_id).cast("long"))
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").format(sink.format).options(**sink.options).save(sink.path))
+
+        writer = readings.writeStream.foreachBatch(write)
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
