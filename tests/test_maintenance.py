@@ -119,3 +119,20 @@ def test_publish_stream_round_trip(spark, small_dir):
     assert records.select("partition", "offset").distinct().count() == records.count()
     back = m.ingest_records_batch(spark, TopicSource(path=f"{out}/records"), "sensor-test")
     assert rows_of_spark(back) == rows_of_spark(store)
+
+
+def test_read_readings_same_on_every_layout(spark, small_dir):
+    from thermolog.sources.store import read_readings
+
+    plain = f"{small_dir}/sensor_readings.parquet"
+    store = read_readings(spark, plain)
+    log = new_work_dir(spark, "test-layout-log")
+    keyed_table.upsert_readings(store, log, 0, "store")
+    keyed_table.upsert_readings(store, log, 1, "store-again")
+    compact = new_work_dir(spark, "test-layout-compact")
+    keyed_table.compact(spark, log, compact)
+    for day in (None, "2024-03-05"):
+        expected = rows_of_spark(read_readings(spark, plain, day=day))
+        assert rows_of_spark(read_readings(spark, log, day=day)) == expected
+        assert rows_of_spark(read_readings(spark, compact, day=day)) == expected
+    assert "PartitionFilters: [isnotnull(day" in plan_text(read_readings(spark, compact, day="2024-03-05"))
