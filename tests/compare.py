@@ -45,10 +45,6 @@ def norm(v):
     return v
 
 
-def key(row):
-    return tuple((x is None, repr(type(x)), x if x is not None else 0) for x in row)
-
-
 def rows_of_spark(df):
     return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=lambda r: repr(r))
 
