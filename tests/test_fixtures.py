@@ -42,6 +42,11 @@ AWKWARD = [
     ("ping 12", "corrupt"),
     ("   ", "corrupt"),
     ('{"data":{"deviceId":"t","time":1000}} trailing', "corrupt"),
+    ('{"data":{"deviceId":12,"time":1000}}', "corrupt"),
+    ('{"data":{"deviceId":true,"time":1000}}', "corrupt"),
+    ('{"data":{"deviceId":{"id":"x"},"time":1000}}', "corrupt"),
+    ('{"data":{"deviceId":"12","time":1000}}', "kept"),
+    ('{"data":{"deviceId" : "true","time":1000}}', "kept"),
     ('  {"data":{"deviceId":"w","time":1000}}  ', "kept"),
     ('{"other":1}', "missing_key"),
     ('{"data":null}', "missing_key"),

@@ -36,6 +36,11 @@ PARSE_OPTIONS = {
     "allowNumericLeadingZeros": "false",
 }
 
+#: Text a non-string JSON value turns into: a number, true/false, an object or an array.
+RAW_TOKEN_PATTERN = r"^(-?[0-9][0-9.eE+-]*|true|false|\{.*|\[.*)$"
+#: A device id given as a JSON string.
+QUOTED_ID_PATTERN = r'"deviceId"\s*:\s*"'
+
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
@@ -55,12 +60,19 @@ def reject_reason(text: Column, parsed: Column) -> Column:
     # avoid the division: a time is in range when its whole seconds are.
     low_ms = MIN_EPOCH_SECOND * 1000 - 999
     high_ms = MAX_EPOCH_SECOND * 1000 + 999
+    # The reader returns a non-string device id (number, boolean, object) as
+    # its raw JSON text. Such text is recognised on the short parsed id first;
+    # only then is the payload checked for a quoted id.
+    device_id = data.getField("deviceId")
+    raw_id = device_id.rlike(RAW_TOKEN_PATTERN) & ~text.rlike(QUOTED_ID_PATTERN)
     return (
         F.when(text.isNull() | (F.length(text) == 0), F.lit(MISSING_KEY))
         # The JSON reader stops after the first value, so text after the object
         # is caught here: one object must end with its closing brace.
         .when(
-            parsed.getField(CORRUPT_FIELD).isNotNull() | ~F.rtrim(text).endswith("}"),
+            parsed.getField(CORRUPT_FIELD).isNotNull()
+            | ~F.rtrim(text).endswith("}")
+            | (device_id.isNotNull() & raw_id),
             F.lit(CORRUPT),
         )
         .when(data.isNull() | data.getField("deviceId").isNull() | time_ms.isNull(), F.lit(MISSING_KEY))
