@@ -46,6 +46,12 @@ AWKWARD = [
     ('{"data":{"deviceId":true,"time":1000}}', "corrupt"),
     ('{"data":{"deviceId":{"id":"x"},"time":1000}}', "corrupt"),
     ('{"data":{"deviceId":"12","time":1000}}', "kept"),
+    ('{"data":{"deviceId":"o1","temperature":99999999999999999999999,"time":1000}}', "out_of_range"),
+    ('{"data":{"deviceId":"o2","time":-99999999999999999999999}}', "out_of_range"),
+    ('{"data":{"temperature":99999999999999999999999,"time":1000}}', "missing_key"),
+    ('{"data":{"deviceId":"o3","temperature":"99999999999999999999999","time":1000}}', "corrupt"),
+    ('{"data":{"deviceId":"o4","temperature":1.5e30,"time":1000}}', "corrupt"),
+    ('{"data":{"deviceId":"o5","temperature":99999999999999999999999,"time":"soon"}}', "corrupt"),
     ('{"data":{"deviceId" : "true","time":1000}}', "kept"),
     ('  {"data":{"deviceId":"w","time":1000}}  ', "kept"),
     ('{"other":1}', "missing_key"),

@@ -27,6 +27,19 @@ CORRUPT_FIELD = "_corrupt_record"
 #: Envelope schema plus the field from_json fills with text it could not parse.
 PARSE_SCHEMA = T.StructType(ENVELOPE_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
+#: The same envelope with temperature and time read as text: for a message the
+#: typed parse rejects, it tells an integer too long for 64 bits (out of range)
+#: from a value of the wrong JSON type (corrupt).
+LOOSE_SCHEMA = T.StructType([
+    T.StructField("data", T.StructType([
+        T.StructField("deviceId", T.StringType()),
+        T.StructField("temperature", T.StringType()),
+        T.StructField("location", ENVELOPE_SCHEMA["data"].dataType["location"].dataType),
+        T.StructField("time", T.StringType()),
+    ])),
+    T.StructField(CORRUPT_FIELD, T.StringType()),
+])
+
 #: Strict JSON: single quotes and NaN/Infinity are not JSON, so they count as corrupt.
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -69,12 +82,8 @@ def reject_reason(text: Column, parsed: Column) -> Column:
         F.when(text.isNull() | (F.length(text) == 0), F.lit(MISSING_KEY))
         # The JSON reader stops after the first value, so text after the object
         # is caught here: one object must end with its closing brace.
-        .when(
-            parsed.getField(CORRUPT_FIELD).isNotNull()
-            | ~F.rtrim(text).endswith("}")
-            | (device_id.isNotNull() & raw_id),
-            F.lit(CORRUPT),
-        )
+        .when(~F.rtrim(text).endswith("}") | (device_id.isNotNull() & raw_id), F.lit(CORRUPT))
+        .when(parsed.getField(CORRUPT_FIELD).isNotNull(), _overlong_or_corrupt(text))
         .when(data.isNull() | data.getField("deviceId").isNull() | time_ms.isNull(), F.lit(MISSING_KEY))
         .when(
             (temperature.isNotNull() & ((temperature < INT32_MIN) | (temperature > INT32_MAX)))
@@ -86,6 +95,28 @@ def reject_reason(text: Column, parsed: Column) -> Column:
     )
 
 
+def _overlong_or_corrupt(text: Column) -> Column:
+    """Label of a message the typed parse rejected: ``out_of_range`` (or
+    ``missing_key``) when the only fault is a temperature or time written as an
+    integer too long for 64 bits, else ``corrupt``. Evaluated for rejected
+    messages only."""
+    loose = F.from_json(text, LOOSE_SCHEMA, PARSE_OPTIONS)
+    data = loose.getField("data")
+
+    def integer_or_absent(field: str) -> Column:
+        raw = data.getField(field)
+        unquoted = text.rlike(f'"{field}"' + r"\s*:\s*-?[0-9]")
+        return raw.isNull() | (raw.rlike(r"^-?[0-9]+$") & unquoted)
+
+    explained = (
+        loose.getField(CORRUPT_FIELD).isNull()
+        & integer_or_absent("temperature")
+        & integer_or_absent("time")
+    )
+    missing = data.isNull() | data.getField("deviceId").isNull() | data.getField("time").isNull()
+    return F.when(~explained, F.lit(CORRUPT)).when(missing, F.lit(MISSING_KEY)).otherwise(F.lit(OUT_OF_RANGE))
+
+
 def envelope_json(device_id, temperature, latitude, longitude, time_ms) -> Column:
     """JSON text ``{"data": {deviceId, temperature, location{latitude, longitude}, time}}``.
 
