@@ -6,10 +6,12 @@ neighbours. A message is labelled with the first reason that applies:
 
 * ``missing_key``  payload null or empty
 * ``corrupt``      not one JSON object, or a known field of the wrong JSON
-                   type (quoted number, fractional temperature or time, text time)
+                   type (quoted number, fractional temperature or time, text
+                   time, non-string device id)
 * ``missing_key``  no ``data`` object, or deviceId / time absent or null
 * ``out_of_range`` temperature outside 32-bit signed range, or time (cut to
-                   seconds) outside the years 0001 to 9999
+                   seconds) outside the years 0001 to 9999, including integers
+                   too long for 64 bits
 * ``kept``         otherwise; a missing temperature or location is kept as null
 """
 
