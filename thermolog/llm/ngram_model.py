@@ -68,15 +68,18 @@ class NgramModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The chance of each label, each by itself; a row for each text. Empty texts get the bias alone."""
+    def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(words and marks, chances): a row for each text, with the chance of each label by itself.
+
+        Empty texts get the bias alone.
+        """
         counts = np.zeros(len(texts))
         sums = np.zeros((len(self.labels), len(texts)))
         for rows, firsts, buckets in word_features(texts):
             row_sums(np.ones(len(buckets), np.float32), rows, firsts, counts)
             for k, weights in enumerate(self.weights):
                 row_sums(weights[buckets], rows, firsts, sums[k])
-        return 1 / (1 + np.exp(-(SCALE * sums / np.maximum(counts, 1)).T - self.bias))
+        return counts / 4, 1 / (1 + np.exp(-(SCALE * sums / np.maximum(counts, 1)).T - self.bias))
 
 
 def train_ngram_model(labelled: DataFrame, text: str, label: str, *, labels: list | None = None, epochs: int = 6,
@@ -139,6 +142,6 @@ def ngram_scores(text: Column, model: NgramModel) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(list(model.scores(texts)), pa.list_(pa.float64()))
+        return pa.array(list(model.scores(texts)[1]), pa.list_(pa.float64()))
 
     return score(text)
