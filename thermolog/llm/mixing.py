@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from thermolog.llm.folds import bounded_sample
 from thermolog.llm.ngram_model import NgramModel, train_ngram_model
+from thermolog.llm.written import written
 
 #: Shares of all tokens in a training mix, by language.
 SHARES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
@@ -116,7 +117,7 @@ def repeat_for_shares(documents: DataFrame, shares: dict[str, float], domain: st
     columns; an empty table stays empty.
     """
     model = train_domains(documents, domain, list(shares))
-    members = documents.select(memberships(F.col("text"), model).alias("found")).select("found.*").checkpoint()
+    members = documents.select(memberships(F.col("text"), model).alias("found")).select("found.*").transform(written)
     held = members.agg(*[F.sum(F.col("n_tokens") * F.col("chances")[k]) for k in range(len(shares))]).first()
     total = max((tokens or 0) / share for tokens, share in zip(held, shares.values(), strict=True))
     rates = fit_rates(members, [total * share for share in shares.values()], least=1)
@@ -135,7 +136,7 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     model = train_domains(documents, "lang", list(SHARES))
     members = (documents.select("doc_id", memberships(F.col("text"), model).alias("found"))
-               .select("doc_id", "found.*").checkpoint())
+               .select("doc_id", "found.*").transform(written))
     total = members.agg(F.sum("n_tokens")).first()[0] or 0
     rates = fit_rates(members, [total * share for share in SHARES.values()])
     return (members.withColumn("rate", rates.of(F.col("chances")))

@@ -23,6 +23,12 @@ def train_quality(documents: DataFrame, labels: DataFrame, *, sample_rows: int =
     return train_ngram_model(documents.select("doc_id", "text").join(sample, "doc_id"), "text", "quality", labels=[1])
 
 
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that aren't of poor quality, with all their columns, as learned from those with a label."""
+    model = train_quality(documents, labels)
+    return documents.filter(ngram_scores(F.col("text"), model)[0] >= THRESHOLD)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is of good quality, and a decision.
 

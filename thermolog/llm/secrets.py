@@ -119,6 +119,16 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     return F.when(F.size(spans) > 0, F.concat(parts["done"], F.substring(text, parts["at"] + 1, F.length(text)))).otherwise(text)
 
 
+def without_secrets(documents: DataFrame) -> DataFrame:
+    """The documents with every secret in ``text`` replaced by a mark, and ``n_chars`` counted anew where there is one."""
+    model = train_randomness(random_samples(), ordinary_samples(documents))
+    found = documents.withColumn("_found", find_secrets(F.col("text"), model)).withColumn("text", redact(F.col("text"), F.col("_found")))
+    if "n_chars" in documents.columns:
+        changed = F.when(F.size("_found") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        found = found.withColumn("n_chars", changed.cast(documents.schema["n_chars"].dataType))
+    return found.select(*documents.columns)
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts of the known forms and where all of them are.
 

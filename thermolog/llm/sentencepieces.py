@@ -14,6 +14,7 @@ all others, from the left; they are laid over what a word leaves of its blanks.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -218,3 +219,14 @@ def tokenize(documents: DataFrame, model: bytes) -> DataFrame:
     encoded = documents.select("doc_id", "text", encode_pieces(F.col("text"), model).alias("token_ids"))
     return encoded.select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"), "token_ids",
                           (decode_pieces(F.col("token_ids"), model) == F.col("text")).alias("restored"))
+
+
+def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Every document as piece ids; see :func:`tokenize`. The model is by default the one in the folder TOKENIZER_DIR."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return tokenize(documents, read_model(spark, model_path or default_model()))
+
+
+def default_model() -> str:
+    """The byte-pair model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
