@@ -33,8 +33,8 @@ from thermolog.llm.written import written
 BLANKS_ONLY = np.where(np.isin(np.arange(256), [9, 10, 11, 12, 13, 32]), SPACE, 1).astype(np.uint8)
 #: Frequencies are counted for tokens whose hash is below this, a quarter; sets are ordered to begin with those.
 COUNTED = np.uint64(1 << 62)
-#: Tokens of so many sets at least are frequent; no more than ``MOST_FREQUENT`` are told apart.
-FREQUENT, MOST_FREQUENT = 50, 1 << 19
+#: Bits of the map of frequent tokens, 8 MB, and how many tokens it takes at most.
+MAP_BITS, MOST_FREQUENT = 26, 1 << 23
 #: Rounds of comparing groups with one member before the rest is compared pair by pair.
 HUB_ROUNDS = 2
 SKETCH = T.StructType().add("n", T.LongType()).add("set", T.LongType()).add("keys", T.ArrayType(T.LongType()))
@@ -78,7 +78,8 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
         return shingles[:0]  # only an equal set is similar enough
     counted = int(np.searchsorted(shingles, COUNTED))
     low = shingles[:counted]
-    often = np.isin(low, frequent)
+    places = (low >> np.uint64(62 - MAP_BITS)).astype(np.int64)
+    often = (frequent[places >> 6] >> (places & 63)) & 1 == 1
     order = np.concatenate([low[~often], low[often], shingles[counted:]])
     paired = np.zeros(len(order), bool)
     paired[counted - int(often.sum()):counted] = True
@@ -125,18 +126,22 @@ def sketch_of(text: Column, size: int, percent: int, frequent: np.ndarray) -> Co
 
 
 def frequent_shingles(documents: DataFrame, text: str, size: int) -> np.ndarray:
-    """Sorted hashes of the counted shingles that most texts have; at most ``MOST_FREQUENT``.
+    """A bitmap of the counted shingles that occur in several texts: from two on, or as many as the map has room for.
 
-    They only steer the order of tokens: whatever they are, no link is lost.
+    It only steers the order of tokens: whatever it has, no link is lost.
     """
-    counts = (documents.select(F.explode_outer(shingles_of(F.col(text), size, counted_only=True)).alias("token"))
-              .filter("token IS NOT NULL").groupBy("token").count())
-    least = FREQUENT
-    while True:
-        found = counts.filter(F.col("count") >= least).limit(MOST_FREQUENT + 1).toArrow()["token"].to_numpy()
-        if len(found) <= MOST_FREQUENT:
-            return np.sort(found.view(np.uint64))
-        least *= 16
+    repeated = (documents.select(F.explode_outer(shingles_of(F.col(text), size, counted_only=True)).alias("token"))
+                .filter("token IS NOT NULL").groupBy("token").count().filter("count > 1").transform(written))
+    steps = [2 * 4 ** k for k in range(16)]
+    room = repeated.agg(*[F.count_if(F.col("count") >= least) for least in steps]).first()
+    least = next((n for n, found in zip(steps, room, strict=True) if found <= MOST_FREQUENT), steps[-1])
+    place = F.shiftright("token", 62 - MAP_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    words = (repeated.filter(F.col("count") >= least).groupBy(F.shiftright(place, 6).alias("word"))
+             .agg(F.bit_or(bit).alias("bits")).toArrow())
+    bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits
 
 
 def connected(links: DataFrame) -> DataFrame:
