@@ -213,18 +213,35 @@ def similar_groups(documents: DataFrame, *, size: int = 3, percent: int = 90) ->
                                                 shingles_of(F.col("text"), size).alias("shingles"))
             .filter(F.col("set") == F.col("own")).drop("own").dropDuplicates(["set"]).transform(written))
 
+    # Shingles that no other of these sets has. Two sets with too many of them together can't be similar enough.
+    alone = (sets.select("set", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("set").alias("set"), F.count("*").alias("held"))
+             .filter("held = 1").groupBy("set").agg(F.count("*").alias("own")))
+    index = (index.join(alone, "set", "left").select("key", "set", "n", F.coalesce("own", F.lit(0)).alias("own"))
+             .filter(percent * F.col("own") <= (100 - percent) * F.col("n")).transform(written))
+
     links = sets.sparkSession.createDataFrame([], "a long, b long")
     roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    columns = ["set", "n", "own", "root"]
+
+    def overlap(other: Column, shared: Column) -> Column:
+        """Whether so many shared shingles can be enough for a partner with ``other`` shingles."""
+        return (100 + percent) * shared >= percent * (F.col("n") + other)
+
     for step in range(HUB_ROUNDS + 1):
-        placed = index.join(roots, index["set"] == roots["node"], "left").select("key", "set", "n", F.coalesce("root", "set").alias("root"))
-        apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                          F.min(F.struct(F.xxhash64(F.lit(step), "set"), "set", "n", "root")).alias("hub")).filter("low < high")
+        placed = index.join(roots, index["set"] == roots["node"], "left").select("key", "set", "n", "own", F.coalesce("root", "set").alias("root"))
+        apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least"),
+                                          F.min(F.struct(F.col("own").alias("order") if step == 0 else F.xxhash64(F.lit(step), "set").alias("order"), "set", "n", "own", "root")).alias("hub")).filter("low < high")
         if step < HUB_ROUNDS:
-            pairs = placed.join(apart.select("key", "hub"), "key").select("set", "n", "root", *[F.col(f"hub.{c}").alias(f"_{c}") for c in ("set", "n", "root")])
+            pairs = placed.join(apart.select("key", "hub"), "key").select(*columns, *[F.col(f"hub.{c}").alias(f"_{c}") for c in columns])
         else:
-            left = placed.join(apart.select("key"), "key")
-            pairs = left.join(left.select("key", *[F.col(c).alias(f"_{c}") for c in ("set", "n", "root")]), "key").filter("set < _set")
-        near = (100 * F.least("n", "_n") >= percent * F.greatest("n", "_n")) & (F.col("root") != F.col("_root"))
+            # Of two sets that aren't connected, one at least isn't connected with the hub.
+            able = (placed.join(apart.select("key", "least", F.col("hub.root").alias("_hub")), "key")
+                    .filter(overlap(F.greatest(percent * F.col("n") / 100, F.col("least")), F.col("n") - F.col("own"))))
+            strays = able.filter(F.col("root") != F.col("_hub"))
+            others = able.select("key", *[F.col(c).alias(f"_{c}") for c in columns])
+            pairs = strays.join(others, "key").select(*columns, *[f"_{c}" for c in columns])
+        near = ((100 * F.least("n", "_n") >= percent * F.greatest("n", "_n")) & (F.col("root") != F.col("_root"))
+                & overlap(F.col("_n"), F.least(F.col("n") - F.col("own"), F.col("_n") - F.col("_own"))))
         pairs = pairs.filter(near).select(F.greatest("set", "_set").alias("a"), F.least("set", "_set").alias("b")).distinct()
         links = links.unionByName(_similar(pairs, sets, percent)).transform(written)
         roots = connected(links)
