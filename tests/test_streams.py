@@ -2,15 +2,16 @@
 boundaries, replays and restarts."""
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
-from thermolog.operators.records import distinct_records
+from thermolog.operators.records import distinct_records, label_records
 from thermolog.plans import maintenance, streams
 from thermolog.session import new_work_dir
-from thermolog.sinks.keyed_table import read_log
+from thermolog.sinks.keyed_table import read_log, upsert_readings
 from thermolog.sources.topics import TopicSource, read_topic_stream
 from thermolog.streaming import ingest, views
 
@@ -71,6 +72,41 @@ def test_batches_replays_and_restart_do_not_change_the_table(spark, mid_dir):
     assert rejects.count() == distinct_records(spark.read.parquet(rej).drop("batch")).count()
 
 
+def _record(offset, second, temperature):
+    """A made-up topic record of one device."""
+    value = '{"data": {"deviceId": "a", "temperature": %d, "time": %d}}\n' % (temperature, second * 1000)
+    arrived = datetime.fromtimestamp(1709600000 + offset, timezone.utc)
+    return None, value.encode(), "sensor-events", 0, offset, arrived, 0
+
+
+def test_a_new_checkpoint_keeps_what_an_earlier_one_stored(spark):
+    out = new_work_dir(spark, "test-checkpoints")
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    batches = [[_record(0, 1709600000, 5), _record(1, 1709600001, 6)], [_record(2, 1709599000, 150)]]
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(f"{out}/in{k}")
+        stream = spark.readStream.schema(schema).parquet(f"{out}/in{k}")
+        for q in (ingest.ingest_stream(stream, f"{out}/table", f"{out}/ck{k}-table", f"{out}/rejects", available_now=True),
+                  views.device_shadow(stream, f"{out}/shadow", f"{out}/ck{k}-shadow", available_now=True),
+                  views.overheat_alerts(stream, f"{out}/alerts", f"{out}/ck{k}-alerts", available_now=True)):
+            q.awaitTermination()
+        # The second run brings an older, hot reading: it joins the table and the alerts, not the shadow.
+        assert sorted(r.temperature for r in read_log(spark, f"{out}/table").collect()) == ([5, 6], [5, 6, 150])[k]
+        assert [r.temperature for r in views.read_device_shadow(spark, f"{out}/shadow").collect()] == [6]
+        assert views.read_overheat_alerts(spark, f"{out}/alerts").count() == k
+    # A batch write shares the table with the stream.
+    upsert_readings(read_log(spark, f"{out}/table").limit(1), f"{out}/table", version_time=datetime(2030, 1, 1))
+    assert read_log(spark, f"{out}/table").count() == 3
+
+
+@pytest.mark.parametrize("after,reason", [("\n", "kept"), (" \t\r\n", "kept"), ('{"data": {}}', "corrupt"), (',{"a": 1}', "corrupt"), ("x", "corrupt")])
+def test_text_after_the_object(spark, after, reason):
+    value = '{"data": {"deviceId": "a", "temperature": 1, "time": 1709600000000}}' + after
+    row = spark.createDataFrame([(value.encode(), "t", 0, 0, datetime(2024, 3, 5))],
+                                "value binary, topic string, partition int, offset long, timestamp timestamp")
+    assert label_records(row).first()["reason"] == reason
+
+
 def test_batch_of_only_rejects_succeeds(spark):
     out = new_work_dir(spark, "test-rejects-only")
     # Made-up records for the test: two payloads that are not JSON.

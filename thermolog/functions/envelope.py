@@ -84,7 +84,8 @@ def reject_reason(text: Column, parsed: Column) -> Column:
         F.when(text.isNull() | (F.length(text) == 0), F.lit(MISSING_KEY))
         # The JSON reader stops after the first value, so text after the object
         # is caught here: one object must end with its closing brace.
-        .when(~F.rtrim(text).endswith("}") | (device_id.isNotNull() & raw_id), F.lit(CORRUPT))
+        .when(~F.rtrim(text, F.lit(" \t\r\n")).endswith("}") | (device_id.isNotNull() & raw_id), F.lit(CORRUPT))
+        .when(text.rlike(r"\}\s*,?\s*\{") & _several_values(text), F.lit(CORRUPT))
         .when(parsed.getField(CORRUPT_FIELD).isNotNull(), _overlong_or_corrupt(text))
         .when(data.isNull() | data.getField("deviceId").isNull() | time_ms.isNull(), F.lit(MISSING_KEY))
         .when(
@@ -97,6 +98,12 @@ def reject_reason(text: Column, parsed: Column) -> Column:
     )
 
 
+def _several_values(text: Column) -> Column:
+    """Whether text isn't one JSON value but several, with or without commas between."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return listed.isNull() | F.try_variant_get(listed, "$[1]", "variant").isNotNull()
+
+
 def _overlong_or_corrupt(text: Column) -> Column:
     """Label of a message the typed parse rejected: ``out_of_range`` (or
     ``missing_key``) when the only fault is a temperature or time written as an

@@ -17,6 +17,8 @@ greatest version per (deviceId, time):
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -61,8 +63,9 @@ def versioned_batch(readings: DataFrame, version_time, label: str = "batch") ->
 
 
 def append_log(log_rows: DataFrame, path: str) -> None:
-    """Append versioned rows to the log folder, partitioned by UTC day."""
-    log_rows.select(*LOG_COLUMNS).write.mode("append").partitionBy("day").parquet(path)
+    """Append versioned rows to the log, in the layout that the stream ingest writes: a folder for each day and write."""
+    rows = log_rows.select(*LOG_COLUMNS, F.lit(f"write-{uuid.uuid4().hex}").alias("batch"))
+    rows.write.mode("append").partitionBy("day", "batch").parquet(path)
 
 
 def upsert_readings(readings: DataFrame, path: str, version_time, label: str = "batch") -> None:

@@ -33,15 +33,15 @@ from thermolog.sinks.preview import preview
 from thermolog.schemas import READING_KEY, READING_COLUMNS
 from thermolog.sources.topics import DEFAULT_TOPICS, TopicSource, read_topic_stream, spread_over_cores
 
-#: Largest commit table broadcast to filter records by saved position; it has
-#: one row per topic partition, so it is far below this on real topics.
-MAX_BROADCAST_POSITIONS = 200_000
-
-
 def write_batch_output(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows under ``batch=<id>``, replacing a previous
-    attempt of the same batch and nothing else."""
-    out = df.withColumn("batch", F.lit(batch_id).cast("long"))
+    """Write one micro-batch's rows under ``batch=<query>-<id>``, replacing a
+    previous attempt of the same batch and nothing else.
+
+    Batch ids start at 0 with every new checkpoint. The query's own id belongs
+    to its checkpoint, so a restart keeps it and a new checkpoint gets another.
+    """
+    query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    out = df.withColumn("batch", F.lit(f"{query}-{batch_id}"))
     if partition_by:
         # Cluster rows by folder so each task writes few files; adaptive
         # execution splits a large folder over several tasks.
@@ -125,13 +125,9 @@ def from_saved_positions(spark: SparkSession, records: DataFrame, positions: Dat
     """Records at or after their partition's saved position.
 
     Partitions without a saved position start at the latest offset, i.e.
-    contribute nothing to a dump replay. The commit table has one row per
-    topic partition; it is broadcast once its size is checked, else joined
-    by shuffle.
+    contribute nothing to a dump replay.
     """
-    n = positions.count()
-    side = F.broadcast(positions) if n <= MAX_BROADCAST_POSITIONS else positions
-    joined = records.join(side, ["topic", "partition"], "inner")
+    joined = records.join(positions, ["topic", "partition"], "inner")
     return joined.where(F.col("offset") >= F.col("committed_offset")).drop("committed_offset")
 
 

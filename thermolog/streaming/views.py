@@ -10,7 +10,7 @@
 * ``window_stats``: per device event-time windows closed by a watermark.
 * ``record_log``: the records themselves, one row per record identity.
 
-Every sink writes per batch under ``batch=<id>`` (replacing a failed attempt)
+Every sink writes each batch to a folder of its own (replacing a failed attempt)
 and every view has a ``read_*`` function giving its current result.
 """
 
@@ -33,13 +33,6 @@ def _start(stream_writer, checkpoint: str, available_now: bool, trigger: str) ->
     return w.start()
 
 
-def _latest_batch_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """Rows of the greatest batch per key from a per-batch output folder."""
-    df = spark.read.parquet(path)
-    values = [c for c in df.columns if c not in key and c != "batch"]
-    return latest_per_key(df, key, ["batch"], values)
-
-
 # -- device shadow ---------------------------------------------------------
 
 SHADOW_ORDER = ["time", *ARRIVAL_ORDER]
@@ -54,13 +47,7 @@ def device_shadow(
     kept = rec.kept_readings(rec.label_records(records))
     newest = F.max(F.struct(*[F.col(c) for c in SHADOW_ORDER], "temperature", "latitude", "longitude"))
     state = kept.groupBy("deviceId").agg(newest.alias("_w"))
-    updates = state.select(
-        "deviceId",
-        F.col("_w.temperature").alias("temperature"),
-        F.col("_w.latitude").alias("latitude"),
-        F.col("_w.longitude").alias("longitude"),
-        F.col("_w.time").alias("time"),
-    )
+    updates = state.select("deviceId", "_w.*")
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda df, bid: write_batch_output(df, out, bid)
     )
@@ -68,7 +55,9 @@ def device_shadow(
 
 
 def read_device_shadow(spark: SparkSession, out: str) -> DataFrame:
-    return _latest_batch_rows(spark, out, ["deviceId"]).select(*READING_COLUMNS)
+    """Each device's newest reading over all batches, whichever checkpoint wrote them."""
+    return latest_per_key(spark.read.parquet(out), ["deviceId"], SHADOW_ORDER,
+                          ["temperature", "latitude", "longitude"], with_order=True).select(*READING_COLUMNS)
 
 
 # -- temperature ranges over the keyed table -----------------------------------
@@ -106,7 +95,7 @@ def temp_ranges(
         day_ranges = resolved.groupBy("deviceId", "day").agg(
             F.max("temperature").alias("maxTemperature"), F.min("temperature").alias("minTemperature")
         )
-        write_batch_output(day_ranges, ranges, batch_id)
+        write_batch_output(day_ranges.withColumn("written", F.current_timestamp()), ranges, batch_id)
 
     writer = records.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, table, rejects, after_write=refresh))
     return _start(writer, checkpoint, available_now, trigger)
@@ -114,7 +103,7 @@ def temp_ranges(
 
 def read_temp_ranges(spark: SparkSession, ranges: str) -> DataFrame:
     """Per device range from the newest (device, day) ranges."""
-    latest = _latest_batch_rows(spark, ranges, ["deviceId", "day"])
+    latest = latest_per_key(spark.read.parquet(ranges), ["deviceId", "day"], ["written"], ["maxTemperature", "minTemperature"])
     return latest.groupBy("deviceId").agg(
         F.max("maxTemperature").alias("maxTemperature"), F.min("minTemperature").alias("minTemperature")
     )
@@ -122,6 +111,9 @@ def read_temp_ranges(spark: SparkSession, ranges: str) -> DataFrame:
 
 # -- overheat alerts -----------------------------------------------------------
 
+ALERT_SCHEMA = "topic string, partition int, offset long, deviceId string, time timestamp, temperature int"
+
+
 def overheat_alerts(
     records: DataFrame,
     out: str,
@@ -154,8 +146,8 @@ def overheat_alerts(
 
 
 def read_overheat_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """Alerts so far, one per record."""
-    return spark.read.parquet(out).drop("batch").distinct()
+    """Alerts so far, one per record; none where no reading was hot."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(out).drop("batch").distinct()
 
 
 # -- watermarked windows ---------------------------------------------------------
