@@ -7,7 +7,8 @@ longer. Sets that meet in the index are then compared in full.
 
 Copies of one set count as one. A group of similar sets is never expanded into
 all its pairs: first its members are compared with one of them, and then only
-those not yet connected with each other.
+those not yet connected with each other. Outlines of a few bits rule out most of
+the latter pairs before any set is fetched.
 
 Why no link is lost: of two sets with similarity s, at most ``d`` tokens are in
 only one, with d = size * (1 - s) / s. The start ends where rare tokens, counted
@@ -37,6 +38,8 @@ COUNTED = np.uint64(1 << 62)
 MAP_BITS, MOST_FREQUENT = 26, 1 << 23
 #: Rounds of comparing groups with one member before the rest is compared pair by pair.
 HUB_ROUNDS = 2
+#: Longs in the outline of a set.
+OUTLINE = 16
 SKETCH = T.StructType().add("n", T.LongType()).add("set", T.LongType()).add("keys", T.ArrayType(T.LongType()))
 
 
@@ -125,6 +128,20 @@ def sketch_of(text: Column, size: int, percent: int, frequent: np.ndarray) -> Co
     return sketch(text)
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def outline(sets: pa.Array) -> pa.Array:
+    """A few bits for each set of hashes: whether an odd number of them falls on each place.
+
+    What two sets share cancels out, so their outlines differ in no more places
+    than the sets differ in members.
+    """
+    bits = np.zeros((len(sets), 64 * OUTLINE), np.uint8)
+    for row, found in enumerate(sets):
+        places = found.values.to_numpy() & (64 * OUTLINE - 1)
+        bits[row] = np.bincount(places, minlength=64 * OUTLINE) & 1
+    return pa.array(list(np.packbits(bits, axis=1).view(np.int64)), pa.list_(pa.int64()))
+
+
 def frequent_shingles(documents: DataFrame, text: str, size: int) -> np.ndarray:
     """A bitmap of the counted shingles that occur in several texts: from two on, or as many as the map has room for.
 
@@ -230,18 +247,23 @@ def similar_groups(documents: DataFrame, *, size: int = 3, percent: int = 90) ->
     for step in range(HUB_ROUNDS + 1):
         placed = index.join(roots, index["set"] == roots["node"], "left").select("key", "set", "n", "own", F.coalesce("root", "set").alias("root"))
         apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least"),
-                                          F.min(F.struct(F.col("own").alias("order") if step == 0 else F.xxhash64(F.lit(step), "set").alias("order"), "set", "n", "own", "root")).alias("hub")).filter("low < high")
+                                          F.min(F.struct(F.col("own").alias("order") if step == 0 else F.xxhash64(F.lit(step), "key", "set").alias("order"), "set", "n", "own", "root")).alias("hub")).filter("low < high")
         if step < HUB_ROUNDS:
             pairs = placed.join(apart.select("key", "hub"), "key").select(*columns, *[F.col(f"hub.{c}").alias(f"_{c}") for c in columns])
         else:
             # Of two sets that aren't connected, one at least isn't connected with the hub.
             able = (placed.join(apart.select("key", "least", F.col("hub.root").alias("_hub")), "key")
-                    .filter(overlap(F.greatest(percent * F.col("n") / 100, F.col("least")), F.col("n") - F.col("own"))))
+                    .filter(overlap(F.greatest(percent * F.col("n") / 100, F.col("least")), F.col("n") - F.col("own")))
+                    .join(sets.select("set", outline("shingles").alias("outline")), "set").transform(written))
+            columns = [*columns, "outline"]
             strays = able.filter(F.col("root") != F.col("_hub"))
             others = able.select("key", *[F.col(c).alias(f"_{c}") for c in columns])
             pairs = strays.join(others, "key").select(*columns, *[f"_{c}" for c in columns])
         near = ((100 * F.least("n", "_n") >= percent * F.greatest("n", "_n")) & (F.col("root") != F.col("_root"))
                 & overlap(F.col("_n"), F.least(F.col("n") - F.col("own"), F.col("_n") - F.col("_own"))))
+        if step == HUB_ROUNDS:
+            differing = sum(F.bit_count(F.col("outline")[k].bitwiseXOR(F.col("_outline")[k])) for k in range(OUTLINE))
+            near &= (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("_n"))
         pairs = pairs.filter(near).select(F.greatest("set", "_set").alias("a"), F.least("set", "_set").alias("b")).distinct()
         links = links.unionByName(_similar(pairs, sets, percent)).transform(written)
         roots = connected(links)
