@@ -346,7 +346,7 @@ FROM sensor_readings GROUP BY 1, 2
 
 
 def preview_readings(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    """Print the store's schema and up to ``n`` rows untruncated; return those rows."""
+    """Print the store's schema and up to ``n`` rows untruncated; return up to ``n`` stored rows."""
     return preview(_store(spark, base_dir), n)
 
 

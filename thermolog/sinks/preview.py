@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def preview(df: DataFrame, n: int = 20, order=None) -> DataFrame:
-    """Print ``df``'s schema and up to ``n`` rows in full; return those rows.
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """Print ``df``'s schema and up to ``n`` rows in full; return up to ``n`` rows.
 
-    The rows are the first ``n`` in ``order`` (default: all columns), taken by a
-    distributed top-k that keeps ``n`` rows per task, so the same rows are
-    printed and returned however the data is partitioned.
+    Any rows will do, so no more of the input is read than it takes to find
+    them. Those returned may differ from those printed.
     """
     if n < 0:
         raise ValueError("n must be >= 0")
-    order = order if order is not None else df.columns
-    first = df.orderBy(*order).limit(n)
+    first = df.limit(n)
     df.printSchema()
     first.show(n, truncate=False)
     return first

@@ -85,34 +85,14 @@ def read_topic(
             .load(source.path)
             .where(F.col("topic").isin(names))
         )
-        df = spread_over_cores(df)
     return df.distinct() if distinct else df
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy parsing.
-
-    A dump written in a few large row groups is read by as few tasks, leaving
-    most cores idle while payloads are parsed. When the scan yields fewer
-    tasks than the cluster's default parallelism the rows are redistributed
-    round-robin; a large input already splits into many tasks and is left as
-    it is, so this never adds a shuffle at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the input as it is.
-        return df
-    return df.repartition(cores) if tasks < cores else df
-
-
 def read_all_topics(spark: SparkSession, source: TopicSource, distinct: bool = False) -> DataFrame:
     """Every record of a file-backed dump, whatever its topic."""
     if source.is_kafka:
         raise ValueError("read_all_topics needs a file-backed source; name the topics for Kafka")
     df = spark.read.format(source.format).schema(RECORD_SCHEMA).options(**source.options).load(source.path)
-    df = spread_over_cores(df)
     return df.distinct() if distinct else df
 
 
