@@ -22,8 +22,8 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of nearly equal ones."""
-    return one_of_each_group(docs)
+    """Keeps one document of each group that shares four fifths of its five-word sequences."""
+    return one_of_each_group(docs, size=5, percent=80)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -277,13 +277,14 @@ def similar_groups(documents: DataFrame, *, size: int = 3, percent: int = 90) ->
                     "row", (F.coalesce("kept", "row") == F.col("row")).alias("kept")))
 
 
-def one_of_each_group(documents: DataFrame) -> DataFrame:
+def one_of_each_group(documents: DataFrame, *, size: int = 3, percent: int = 90) -> DataFrame:
     """The documents without those that nearly repeat another one; of each group one stays, with all its columns.
 
-    Rows repeated with the same doc_id and text count once. All documents without
-    words under an id of their own stay.
+    ``size`` and ``percent`` are those of :func:`similar_groups`. Rows repeated with
+    the same doc_id and text count once. All documents without words under an id of
+    their own stay.
     """
-    kept = similar_groups(documents).filter("kept").select(F.col("row").alias("_row")).distinct()
+    kept = similar_groups(documents, size=size, percent=percent).filter("kept").select(F.col("row").alias("_row")).distinct()
     return (documents.withColumn("_row", row_of(documents)).join(kept, "_row", "left_semi")
             .dropDuplicates(["_row", "text"]).select(*documents.columns))
 
