@@ -2,13 +2,19 @@
 
 Words that nearly every document has say nothing, and words of a single document
 are mostly slips. What remains, the terms within a band of inverse document
-frequency, is the lexicon. A fingerprint holds hashes of the sorted terms that a
-text has in each of several random subsets of the lexicon: equal for equal texts,
-and equal in many subsets for texts that share most of their terms.
+frequency, is the lexicon. A fingerprint holds a hash of all terms of a text and
+hashes of those it has in each of many random subsets of the lexicon: equal for
+equal texts, and equal in many subsets for texts that share most of their terms.
+
+Subsets come in rows. Those of the first row share out the whole lexicon, so every
+term counts; those of each further row hold a quarter as much of it, so that long
+texts that share only some of their terms have equal subsets too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +23,10 @@ from thermolog.llm.bitmaps import bitmap, bucket, holds
 BLANKS = r"[\x20\x09-\x0D]+"
 #: The band: terms of at most one document in 7, and of at least one in 22,000.
 LEAST_IDF, MOST_IDF = 2.0, 10.0
-SUBSETS, DIGITS = 32, 3
-#: Terms of a text that go to its subsets; a text with more has all but a quarter left out, again and again.
-TERMS = 32
+#: Rows of subsets, subsets in each, and hexadecimal digits of a subset's hash.
+ROWS, SUBSETS, DIGITS = 5, 32, 2
+#: Hexadecimal digits of a 64-bit integer, which holds the hashes of several subsets.
+LONG = 16
 #: Rows of a block whose order is found in one task.
 BLOCK_ROWS = 1024
 
@@ -37,51 +44,60 @@ def lexicon(documents: DataFrame, text: str = "text") -> Column:
     return bitmap(documents.select(places.alias("bucket")).groupBy("bucket").count().filter("bucket IS NOT NULL").filter(idf.between(LEAST_IDF, MOST_IDF)).select("bucket"))
 
 
+def _digits(terms: Column, value: Callable[[Column], Column]) -> Column:
+    """The exclusive or of a value for each term, as hexadecimal digits."""
+    return F.lpad(F.lower(F.hex(F.aggregate(terms, F.lit(0).cast("long"), lambda done, h: done.bitwiseXOR(value(h))))), LONG, "0")
+
+
 def with_fingerprint(rows: DataFrame, text: str, name: str, terms_kept: Column) -> DataFrame:
     """Adds the fingerprint of ``text`` as ``name``.
 
-    It is one digit, how often terms were thinned out, and two rows of 32 hashes:
-    one for that level and one for the next, so that texts of somewhat different
-    length can be compared. A text without a term in the lexicon is judged by all
-    its words; null and empty texts have a fingerprint of zeros.
+    It is a hash of all terms, followed by ``ROWS`` rows of ``SUBSETS`` hashes. A text
+    without a term in the lexicon is judged by all its words; null and empty texts
+    have a fingerprint of zeros.
     """
     known = F.filter("_all", lambda h: holds(terms_kept, h))
-    thinned = F.pow(F.lit(4), F.col("_level")).cast("long")
-
-    def hashes(part: str) -> Column:
-        def one(subset: Column) -> Column:
-            own = F.filter(part, lambda h: F.shiftright(h, 40).bitwiseAND(SUBSETS - 1) == subset)
-            value = F.aggregate(own, F.lit(0).cast("long"), lambda done, h: F.xxhash64(done, h),
-                                lambda v: F.when(v == 0, 0).otherwise(F.pmod(v, F.lit(16 ** DIGITS - 1)) + 1))
-            return F.lpad(F.lower(F.hex(value)), DIGITS, "0")
-        # The part is also named outside the function, so that it is computed once and not for every subset.
-        return F.when(F.size(part) == 0, "0" * DIGITS * SUBSETS).otherwise(
-            F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), one), ""))
+    each = LONG // DIGITS
+
+    def bits(h: Column, row: int) -> Column:
+        # Each row goes by bits of its own, above those that choose a term's place in the lexicon.
+        return F.shiftright(h, 18 + sum(5 + 2 * k for k in range(row)))
+
+    def part(row: int) -> Column:
+        """The terms that are in any subset of a row."""
+        return F.filter("_terms", lambda h: bits(h, row).bitwiseAND(SUBSETS * 4 ** row - 1) < SUBSETS)
+
+    def hashes(row: int) -> list[Column]:
+        def value(h: Column) -> Column:
+            place = bits(h, row).bitwiseAND(each - 1).cast("int") * (4 * DIGITS)
+            return F.call_function("shiftleft", F.pmod(h, F.lit(16 ** DIGITS - 1)) + 1, place)
+
+        def some(first: int) -> Column:
+            return _digits(F.filter(f"_part{row}", lambda h: bits(h, row).bitwiseAND(SUBSETS - each) == first), value)
+        return [some(first) for first in range(0, SUBSETS, each)]
 
     kept = rows.columns
     return (rows.withColumn("_all", _terms(F.coalesce(text, F.lit(""))))
             .withColumn("_known", F.when(F.size("_all") > 0, known).otherwise(F.col("_all")))
-            .withColumn("_terms", F.array_sort(F.when(F.size("_known") > 0, F.col("_known")).otherwise(F.col("_all"))))
-            .withColumn("_level", F.greatest(F.lit(0), F.ceil(F.log(4.0, F.greatest(F.size("_terms"), F.lit(1)) / TERMS))).cast("int"))
-            .withColumn("_here", F.filter("_terms", lambda h: F.pmod(F.shiftright(h, 18), thinned) == 0))
-            .withColumn("_next", F.filter("_here", lambda h: F.pmod(F.shiftright(h, 18), thinned * 4) == 0))
-            .select(*kept, F.concat(F.col("_level").cast("string"), hashes("_here"), hashes("_next")).alias(name)))
+            .withColumn("_terms", F.when(F.size("_known") > 0, F.col("_known")).otherwise(F.col("_all")))
+            .select(*kept, "_terms", *[part(row).alias(f"_part{row}") for row in range(ROWS)])
+            .select(*kept, F.concat(_digits(F.col("_terms"), lambda h: h), *[h for row in range(ROWS) for h in hashes(row)]).alias(name)))
 
 
 def likeness(one: str, other: str) -> Column:
     """How alike two fingerprints are, 0 to 1: the share of filled subsets with equal hashes; null counts as 0."""
-    levels = [F.substring(c, 1, 1).cast("int") for c in (one, other)]
     width = DIGITS * SUBSETS
-    parts = [F.substring(F.col(c), F.lit(2) + width * (F.greatest(*levels) - level), F.lit(width))
-             for c, level in zip((one, other), levels, strict=True)]
-    pairs = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.struct(
-        *[F.substring(part, 1 + DIGITS * i, F.lit(DIGITS)).alias(k) for part, k in zip(parts, "ab", strict=True)]))
-    counts = F.aggregate(pairs, F.struct(F.lit(0).alias("same"), F.lit(0).alias("filled")), lambda n, p: F.struct(
+
+    def pairs(row: Column) -> Column:
+        parts = F.array(F.struct(*[F.substring(F.col(c), 1 + LONG + width * row, F.lit(width)).alias(k) for c, k in ((one, "a"), (other, "b"))]))
+        return F.flatten(F.transform(parts, lambda p: F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.struct(
+            *[F.substring(p[k], 1 + DIGITS * i, F.lit(DIGITS)).alias(k) for k in "ab"]))))
+
+    counts = F.aggregate(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(ROWS - 1)), pairs)), F.struct(F.lit(0).alias("same"), F.lit(0).alias("filled")), lambda n, p: F.struct(
         (n["same"] + ((p["a"] == p["b"]) & (p["a"] != "0" * DIGITS)).cast("int")).alias("same"),
         (n["filled"] + ((p["a"] != "0" * DIGITS) | (p["b"] != "0" * DIGITS)).cast("int")).alias("filled")),
         lambda n: n["same"] / F.greatest(n["filled"], F.lit(1)))
-    return (F.when(F.col(one) == F.col(other), 1.0).when(F.abs(levels[0] - levels[1]) > 1, 0.0)
-            .otherwise(F.coalesce(counts, F.lit(0.0))))
+    return F.when(F.col(one) == F.col(other), 1.0).otherwise(F.coalesce(counts, F.lit(0.0)))
 
 
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -97,18 +113,23 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     following = F.struct(*columns)
     if not count:
         return without.withColumn("next", F.when(F.lit(False), following))
+    own = ["_place", "_open", "_block", "_tie"]
     width = BLOCK_ROWS * max(1, (high - low + 1) // count)
     waiting, done = rows.filter(F.col(key).isNotNull()).withColumn("_open", F.lit(True)), []
     while True:
         last_level = width > max(abs(low), abs(high)) * 2
-        order = Window.partitionBy(F.expr(f"`{key}` div {width}L" if not last_level else "0")).orderBy(F.desc(key), F.xxhash64(*columns))
-        placed = waiting.withColumn("next", F.lead(following).over(order)).withColumn("_place", F.row_number().over(order))
+        # Both are columns before the windows, so that Spark sees that one exchange serves them all.
+        placed = waiting.withColumns({"_block": F.expr(f"`{key}` div {width}L" if not last_level else "0L"), "_tie": F.xxhash64(*columns)})
+        order = Window.partitionBy("_block").orderBy(F.desc(key), "_tie")
+        # Column by column: a struct would be made before the exchange and double what goes through it.
+        after = F.struct(*[F.lead(c).over(order).alias(c) for c in columns])
+        placed = placed.withColumns({"next": F.when(F.lead("_block").over(order).isNotNull(), after), "_place": F.row_number().over(order)})
         if last_level:
             first = F.first(following).over(order.rowsBetween(Window.unboundedPreceding, 0))
-            done.append(placed.withColumn("next", F.coalesce("next", first)).filter("_open").drop("_place", "_open"))
+            done.append(placed.withColumn("next", F.coalesce("next", first)).filter("_open").drop(*own))
             break
-        done.append(placed.filter("_open AND next IS NOT NULL").drop("_place", "_open"))
-        waiting = placed.filter("next IS NULL OR _place = 1").withColumn("_open", F.expr("_open AND next IS NULL")).drop("next", "_place")
+        done.append(placed.filter("_open AND next IS NOT NULL").drop(*own))
+        waiting = placed.filter("next IS NULL OR _place = 1").withColumn("_open", F.expr("_open AND next IS NULL")).drop("next", "_place", "_block", "_tie")
         width *= BLOCK_ROWS
     result = without.withColumn("next", F.when(F.lit(False), following))
     for part in done:
