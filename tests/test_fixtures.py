@@ -61,6 +61,17 @@ AWKWARD = [
     ('{"data":{"deviceId":"e","temperature":1}}', "missing_key"),
     ("", "missing_key"),
     (None, "missing_key"),
+    ('{"data":{"deviceId":"p1","time":1000}}}', "corrupt"),
+    ('{"data":{"deviceId":"p2","time":1000}}]}', "corrupt"),
+    ('{"data":{"deviceId":"p3","time":1000}} x}', "corrupt"),
+    ('{"data":{"deviceId":"p4","time":1000}},"_end_of_message":true}', "corrupt"),
+    ('{"data":{"deviceId":"p5","temperature":99999999999999999999999,"time":1000}}}', "corrupt"),
+    ('{"deviceId":"decoy","data":{"deviceId":12,"time":1000}}', "corrupt"),
+    ('{"temperature":1,"data":{"deviceId":"o6","temperature":"99999999999999999999999","time":1000}}', "corrupt"),
+    ('[{"data":{"deviceId":"p6","time":1000}}]', "corrupt"),
+    ("null", "corrupt"),
+    ("12", "corrupt"),
+    ("{}", "missing_key"),
     ('{"data":{"deviceId":"f","temperature":3000000000,"time":1000}}', "out_of_range"),
     ('{"data":{"deviceId":"g","temperature":1,"time":9223372036854775807}}', "out_of_range"),
     ('{"data":{"deviceId":"g2","temperature":1,"time":-62135596801000}}', "out_of_range"),

@@ -2,7 +2,9 @@
 
 Parsing uses ``from_json`` against a fixed schema with a corrupt-record field,
 so each message is judged on its own, never by a schema inferred from its
-neighbours. A message is labelled with the first reason that applies:
+neighbours. The reader stops where a value ends, so the message is parsed as the
+first of two fields of an object: the second one is found only where nothing but
+one value came before it. A message is labelled with the first reason that applies:
 
 * ``missing_key``  payload null or empty
 * ``corrupt``      not one JSON object, or a known field of the wrong JSON
@@ -25,22 +27,28 @@ from thermolog.functions.timefn import MAX_EPOCH_SECOND, MIN_EPOCH_SECOND
 from thermolog.schemas import CORRUPT, ENVELOPE_SCHEMA, KEPT, MISSING_KEY, OUT_OF_RANGE
 
 CORRUPT_FIELD = "_corrupt_record"
+#: The field that follows the message in the object it is parsed in.
+END_FIELD = "_end_of_message"
 
-#: Envelope schema plus the field from_json fills with text it could not parse.
-PARSE_SCHEMA = T.StructType(ENVELOPE_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+
+def _in_object(message: T.StructType) -> T.StructType:
+    """The object a message is parsed in, plus the field from_json fills with text it could not parse."""
+    return T.StructType([T.StructField("message", message), T.StructField(END_FIELD, T.BooleanType()), T.StructField(CORRUPT_FIELD, T.StringType())])
+
+
+PARSE_SCHEMA = _in_object(ENVELOPE_SCHEMA)
 
 #: The same envelope with temperature and time read as text: for a message the
 #: typed parse rejects, it tells an integer too long for 64 bits (out of range)
 #: from a value of the wrong JSON type (corrupt).
-LOOSE_SCHEMA = T.StructType([
+LOOSE_SCHEMA = _in_object(T.StructType([
     T.StructField("data", T.StructType([
         T.StructField("deviceId", T.StringType()),
         T.StructField("temperature", T.StringType()),
         T.StructField("location", ENVELOPE_SCHEMA["data"].dataType["location"].dataType),
         T.StructField("time", T.StringType()),
     ])),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
-])
+]))
 
 #: Strict JSON: single quotes and NaN/Infinity are not JSON, so they count as corrupt.
 PARSE_OPTIONS = {
@@ -53,22 +61,24 @@ PARSE_OPTIONS = {
 
 #: Text a non-string JSON value turns into: a number, true/false, an object or an array.
 RAW_TOKEN_PATTERN = r"^(-?[0-9][0-9.eE+-]*|true|false|\{.*|\[.*)$"
-#: A device id given as a JSON string.
-QUOTED_ID_PATTERN = r'"deviceId"\s*:\s*"'
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
 
+def _parsed(text: Column, schema: T.StructType) -> Column:
+    whole = F.concat(F.lit('{"message":'), text, F.lit(f',"{END_FIELD}":true}}'))
+    return F.from_json(whole, schema, PARSE_OPTIONS)
+
+
 def parse_payload(text) -> Column:
-    """The envelope struct (plus corrupt-record text) of a payload string."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, PARSE_SCHEMA, PARSE_OPTIONS)
+    """Struct of a payload's ``message`` and what is needed to judge it."""
+    return _parsed(F.col(text) if isinstance(text, str) else text, PARSE_SCHEMA)
 
 
 def reject_reason(text: Column, parsed: Column) -> Column:
     """``kept`` or the reason a parsed payload is unusable (see module doc)."""
-    data = parsed.getField("data")
+    data = parsed.getField("message").getField("data")
     temperature = data.getField("temperature")
     time_ms = data.getField("time")
     # Integral division by 1000 truncates toward zero; compare in milliseconds to
@@ -76,18 +86,14 @@ def reject_reason(text: Column, parsed: Column) -> Column:
     low_ms = MIN_EPOCH_SECOND * 1000 - 999
     high_ms = MAX_EPOCH_SECOND * 1000 + 999
     # The reader returns a non-string device id (number, boolean, object) as
-    # its raw JSON text. Such text is recognised on the short parsed id first;
-    # only then is the payload checked for a quoted id.
+    # its raw JSON text. Only ids that look like such text need their type.
     device_id = data.getField("deviceId")
-    raw_id = device_id.rlike(RAW_TOKEN_PATTERN) & ~text.rlike(QUOTED_ID_PATTERN)
+    raw_id = device_id.rlike(RAW_TOKEN_PATTERN) & (F.coalesce(_json_type(text, "deviceId"), F.lit("")) != "STRING")
     return (
         F.when(text.isNull() | (F.length(text) == 0), F.lit(MISSING_KEY))
-        # The JSON reader stops after the first value, so text after the object
-        # is caught here: one object must end with its closing brace.
-        .when(~F.rtrim(text, F.lit(" \t\r\n")).endswith("}") | (device_id.isNotNull() & raw_id), F.lit(CORRUPT))
-        .when(text.rlike(r"\}\s*,?\s*\{") & _several_values(text), F.lit(CORRUPT))
         .when(parsed.getField(CORRUPT_FIELD).isNotNull(), _overlong_or_corrupt(text))
-        .when(data.isNull() | data.getField("deviceId").isNull() | time_ms.isNull(), F.lit(MISSING_KEY))
+        .when(_not_one_object(text, parsed) | (device_id.isNotNull() & raw_id), F.lit(CORRUPT))
+        .when(data.isNull() | device_id.isNull() | time_ms.isNull(), F.lit(MISSING_KEY))
         .when(
             (temperature.isNotNull() & ((temperature < INT32_MIN) | (temperature > INT32_MAX)))
             | (time_ms < F.lit(low_ms))
@@ -98,10 +104,14 @@ def reject_reason(text: Column, parsed: Column) -> Column:
     )
 
 
-def _several_values(text: Column) -> Column:
-    """Whether text isn't one JSON value but several, with or without commas between."""
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return listed.isNull() | F.try_variant_get(listed, "$[1]", "variant").isNotNull()
+def _not_one_object(text: Column, parsed: Column) -> Column:
+    """Whether the text isn't one JSON object. A text that holds the closing field itself could feign it, so such texts are refused."""
+    return parsed.getField("message").isNull() | parsed.getField(END_FIELD).isNull() | text.contains(f'"{END_FIELD}"')
+
+
+def _json_type(text: Column, field: str) -> Column:
+    """The type of a field of ``data`` in the parsed payload; null where there is none."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.data.{field}", "variant"))
 
 
 def _overlong_or_corrupt(text: Column) -> Column:
@@ -109,16 +119,16 @@ def _overlong_or_corrupt(text: Column) -> Column:
     ``missing_key``) when the only fault is a temperature or time written as an
     integer too long for 64 bits, else ``corrupt``. Evaluated for rejected
     messages only."""
-    loose = F.from_json(text, LOOSE_SCHEMA, PARSE_OPTIONS)
-    data = loose.getField("data")
+    loose = _parsed(text, LOOSE_SCHEMA)
+    data = loose.getField("message").getField("data")
 
     def integer_or_absent(field: str) -> Column:
         raw = data.getField(field)
-        unquoted = text.rlike(f'"{field}"' + r"\s*:\s*-?[0-9]")
-        return raw.isNull() | (raw.rlike(r"^-?[0-9]+$") & unquoted)
+        return raw.isNull() | (raw.rlike(r"^-?[0-9]+$") & (F.coalesce(_json_type(text, field), F.lit("")) != "STRING"))
 
     explained = (
         loose.getField(CORRUPT_FIELD).isNull()
+        & ~_not_one_object(text, loose)
         & integer_or_absent("temperature")
         & integer_or_absent("time")
     )

@@ -44,7 +44,7 @@ def label_records(records: DataFrame, keep_payload: bool = False) -> DataFrame:
     # label cannot be pushed below it, so from_json runs once per message
     # instead of once per reference in every pushed-down predicate.
     stage = stage.select("*", F.explode(F.array(parse_payload("value"))).alias("_p"))
-    data = F.col("_p.data")
+    data = F.col("_p.message.data")
     stage = stage.select("*", reject_reason(F.col("value"), F.col("_p")).alias("reason"))
     kept = F.col("reason") == KEPT
 

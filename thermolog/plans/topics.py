@@ -16,6 +16,7 @@ from thermolog.operators import records as rec
 from thermolog.operators import topic_audit as audit
 from thermolog.operators.keyed import resolve_readings
 from thermolog.operators.series import offset_gaps as offset_gap_runs
+from thermolog.schemas import KEPT
 from thermolog.sources.tables import load_table, table_path
 from thermolog.sources.topics import TopicSource, read_all_topics, read_topic as read_topic_records
 from thermolog.functions.timefn import instant_literal, parse_instant
@@ -136,8 +137,9 @@ SELECT deviceId, latitude, longitude, temperature, time_ms AS time, topic, "part
 
 
 def normalize_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kept readings' times cut to whole seconds, as timestamp and zoned text."""
-    return rec.distinct_records(rec.normalize_time(_labelled(spark, base_dir)))
+    """Kept readings' times cut to whole seconds, as timestamp and zoned text; copies are dropped before these are made."""
+    sent = _labelled(spark, base_dir).select("topic", "partition", "offset", "time", "reason")
+    return rec.normalize_time(rec.distinct_records(sent.where(F.col("reason") == KEPT)))
 
 
 NORMALIZE_TIME_SQL = LABELLED_RECORDS_SQL + """
