@@ -7,7 +7,7 @@ import json
 import pytest
 
 from thermolog.sources.topics import TopicSource, read_topic, read_topic_stream, split_topics
-from thermolog.streaming.ingest import kafka_starting_offsets, saved_positions
+from thermolog.streaming.ingest import kafka_starting_offsets
 
 
 def test_split_topics():
@@ -47,5 +47,6 @@ def test_saved_positions_as_kafka_json(spark):
     offsets = spark.createDataFrame(rows, "group_id string, topic string, partition int, committed_offset long, "
                                           "commit_time string, metadata string").selectExpr(
         "group_id", "topic", "partition", "committed_offset", "CAST(commit_time AS TIMESTAMP) AS commit_time", "metadata")
-    positions = saved_positions(offsets, "sensor-ingest", ["sensor-test"])
-    assert json.loads(kafka_starting_offsets(positions)) == {"sensor-test": {"0": 4, "1": 7}}
+    got = kafka_starting_offsets(offsets, "sensor-ingest", {"sensor-test": 3, "sensor": 1})
+    assert json.loads(got) == {"sensor-test": {"0": 4, "1": 7, "2": -1}, "sensor": {"0": -1}}
+    assert json.loads(kafka_starting_offsets(offsets, "sensor-audit", {"sensor-test": 2}, "earliest")) == {"sensor-test": {"0": 99, "1": -2}}

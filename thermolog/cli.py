@@ -18,9 +18,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from thermolog.plans import maintenance, models, sql_reports, store, streams, topics
+from thermolog.plans import maintenance, models, sql_reports, store, streams, topics, upkeep
 
-MODULES = [store, sql_reports, models, topics, maintenance, streams]
+MODULES = [store, sql_reports, models, topics, maintenance, upkeep, streams]
 
 
 def jobs() -> dict:

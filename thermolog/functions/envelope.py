@@ -31,17 +31,17 @@ CORRUPT_FIELD = "_corrupt_record"
 END_FIELD = "_end_of_message"
 
 
-def _in_object(message: T.StructType) -> T.StructType:
+def in_object(message: T.StructType) -> T.StructType:
     """The object a message is parsed in, plus the field from_json fills with text it could not parse."""
     return T.StructType([T.StructField("message", message), T.StructField(END_FIELD, T.BooleanType()), T.StructField(CORRUPT_FIELD, T.StringType())])
 
 
-PARSE_SCHEMA = _in_object(ENVELOPE_SCHEMA)
+PARSE_SCHEMA = in_object(ENVELOPE_SCHEMA)
 
 #: The same envelope with temperature and time read as text: for a message the
 #: typed parse rejects, it tells an integer too long for 64 bits (out of range)
 #: from a value of the wrong JSON type (corrupt).
-LOOSE_SCHEMA = _in_object(T.StructType([
+LOOSE_SCHEMA = in_object(T.StructType([
     T.StructField("data", T.StructType([
         T.StructField("deviceId", T.StringType()),
         T.StructField("temperature", T.StringType()),
@@ -66,14 +66,15 @@ INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
 
-def _parsed(text: Column, schema: T.StructType) -> Column:
+def parse_whole(text: Column, schema: T.StructType) -> Column:
+    """A text parsed as the first field of an object with the schema that :func:`in_object` gives."""
     whole = F.concat(F.lit('{"message":'), text, F.lit(f',"{END_FIELD}":true}}'))
     return F.from_json(whole, schema, PARSE_OPTIONS)
 
 
 def parse_payload(text) -> Column:
     """Struct of a payload's ``message`` and what is needed to judge it."""
-    return _parsed(F.col(text) if isinstance(text, str) else text, PARSE_SCHEMA)
+    return parse_whole(F.col(text) if isinstance(text, str) else text, PARSE_SCHEMA)
 
 
 def reject_reason(text: Column, parsed: Column) -> Column:
@@ -92,7 +93,7 @@ def reject_reason(text: Column, parsed: Column) -> Column:
     return (
         F.when(text.isNull() | (F.length(text) == 0), F.lit(MISSING_KEY))
         .when(parsed.getField(CORRUPT_FIELD).isNotNull(), _overlong_or_corrupt(text))
-        .when(_not_one_object(text, parsed) | (device_id.isNotNull() & raw_id), F.lit(CORRUPT))
+        .when(not_one_object(text, parsed) | (device_id.isNotNull() & raw_id), F.lit(CORRUPT))
         .when(data.isNull() | device_id.isNull() | time_ms.isNull(), F.lit(MISSING_KEY))
         .when(
             (temperature.isNotNull() & ((temperature < INT32_MIN) | (temperature > INT32_MAX)))
@@ -104,7 +105,7 @@ def reject_reason(text: Column, parsed: Column) -> Column:
     )
 
 
-def _not_one_object(text: Column, parsed: Column) -> Column:
+def not_one_object(text: Column, parsed: Column) -> Column:
     """Whether the text isn't one JSON object. A text that holds the closing field itself could feign it, so such texts are refused."""
     return parsed.getField("message").isNull() | parsed.getField(END_FIELD).isNull() | text.contains(f'"{END_FIELD}"')
 
@@ -119,7 +120,7 @@ def _overlong_or_corrupt(text: Column) -> Column:
     ``missing_key``) when the only fault is a temperature or time written as an
     integer too long for 64 bits, else ``corrupt``. Evaluated for rejected
     messages only."""
-    loose = _parsed(text, LOOSE_SCHEMA)
+    loose = parse_whole(text, LOOSE_SCHEMA)
     data = loose.getField("message").getField("data")
 
     def integer_or_absent(field: str) -> Column:
@@ -128,7 +129,7 @@ def _overlong_or_corrupt(text: Column) -> Column:
 
     explained = (
         loose.getField(CORRUPT_FIELD).isNull()
-        & ~_not_one_object(text, loose)
+        & ~not_one_object(text, loose)
         & integer_or_absent("temperature")
         & integer_or_absent("time")
     )

@@ -11,6 +11,8 @@ instead of raw payloads.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +32,17 @@ def decode_values(records: DataFrame) -> DataFrame:
     return records.select(F.col("value").cast("string").alias("value"), *TRACE_COLUMNS)
 
 
-def label_records(records: DataFrame, keep_payload: bool = False) -> DataFrame:
+def label_records(records: DataFrame, keep_payload: bool = False, extra: Sequence[str] = ()) -> DataFrame:
     """Parse each payload against the fixed envelope schema and label it.
 
     Output: trace columns, ``deviceId``, ``temperature`` (bigint), ``latitude``,
     ``longitude``, ``time`` (epoch ms as sent) and ``reason``. The five fields
     are filled only for kept messages. With ``keep_payload`` the decoded text
     of unusable messages is kept as ``value`` for quarantine (null for kept).
+    ``extra`` names further columns of the records to pass on.
     """
     text = F.col("value").cast("string")
-    stage = records.select(*TRACE_COLUMNS, text.alias("value"))
+    stage = records.select(*TRACE_COLUMNS, text.alias("value"), *extra)
     # The parse sits in a one-element explode (a Generate node): filters on the
     # label cannot be pushed below it, so from_json runs once per message
     # instead of once per reference in every pushed-down predicate.
@@ -59,6 +62,7 @@ def label_records(records: DataFrame, keep_payload: bool = False) -> DataFrame:
         field(data.getField("location").getField("longitude"), "longitude"),
         field(data.getField("time"), "time"),
         "reason",
+        *extra,
     ]
     if keep_payload:
         # Only unusable messages need their payload (for quarantine and replay);
@@ -103,12 +107,12 @@ def normalize_time(labelled: DataFrame) -> DataFrame:
     return cut.select("*", zoned_text("time").alias("time_text"))
 
 
-def kept_readings(labelled: DataFrame) -> DataFrame:
+def kept_readings(labelled: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Kept messages as stored-type readings plus their arrival version.
 
     ``time`` is cut toward zero to whole seconds; ``time_ms`` keeps the payload
     time. Columns: deviceId, temperature (int), latitude, longitude, time,
-    time_ms, timestamp, topic, partition, offset.
+    time_ms, timestamp, topic, partition, offset, and those in ``extra``.
     """
     kept = labelled.where(F.col("reason") == KEPT)
     return kept.select(
@@ -119,6 +123,7 @@ def kept_readings(labelled: DataFrame) -> DataFrame:
         F.timestamp_seconds(ms_to_second("time")).alias("time"),
         F.col("time").alias("time_ms"),
         *ARRIVAL_ORDER,
+        *extra,
     )
 
 

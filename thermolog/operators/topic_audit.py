@@ -7,12 +7,14 @@ narrowed first and copies dropped on the record identity.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermolog.operators.records import distinct_records
 from thermolog.operators.series import rank_within_groups, with_running_max
-from thermolog.functions.timefn import ms_to_second, truncate_to, utc_day
+from thermolog.functions.timefn import SECONDS_PER_DAY, ms_to_second, truncate_to, utc_day
 from thermolog.schemas import ARRIVAL_ORDER, KEPT, RECORD_ID
 
 
@@ -205,3 +207,40 @@ def late_backlog_by_day(kept: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_lag") > 0, 1)).alias("arrived_later"),
         F.max("_lag").alias("max_days_late"),
     )
+
+
+def start_positions(ends: DataFrame, offsets: DataFrame, group: str, topics: Sequence[str]) -> DataFrame:
+    """Where ``group`` starts to read each partition of ``topics``: none is left out.
+
+    ``ends`` gives a fallback ``start_offset`` for every known (topic, partition);
+    partitions that only the commit log knows fall back to 0. ``saved`` tells
+    whether the group has a position of its own, which then is the start.
+    """
+    wanted = F.col("topic").isin(list(topics))
+    committed = latest_commits(offsets.where(wanted))
+    known = ends.where(wanted).select("topic", "partition", "start_offset")
+    of_group = F.max(F.when(F.col("group_id") == group, F.col("committed_offset"))).alias("committed")
+    positions = committed.groupBy("topic", "partition").agg(of_group)
+    return known.join(positions, ["topic", "partition"], "full_outer").select(
+        "topic", "partition", F.coalesce("committed", "start_offset", F.lit(0)).cast("long").alias("start_offset"),
+        F.col("committed").isNotNull().alias("saved"),
+    )
+
+
+def restated_days(kept: DataFrame) -> DataFrame:
+    """Devices and days whose temperature figures have changed since the day closed.
+
+    Both states of the keyed table come from one pass: of each reading, the version
+    that arrived last, and the one that had arrived last by the midnight that ends
+    the reading's day.
+    """
+    day = utc_day("time")
+    closed = F.timestamp_seconds((F.unix_date(day).cast("long") + 1) * SECONDS_PER_DAY)
+    version = _arrival_struct(F.col("temperature"))
+    states = kept.groupBy("deviceId", "time").agg(
+        F.max(F.when(F.col("timestamp") <= closed, version))["temperature"].alias("published"), F.max(version)["temperature"].alias("current"))
+    figures = [f(state).alias(f"{state}_{name}") for state in ("published", "current")
+               for name, f in (("max", F.max), ("min", F.min), ("count", F.count))]
+    reports = states.groupBy("deviceId", day.alias("day")).agg(*figures)
+    same = [F.col(f"published_{n}").eqNullSafe(F.col(f"current_{n}")) for n in ("max", "min", "count")]
+    return reports.where(~(same[0] & same[1] & same[2]))

@@ -18,7 +18,7 @@ from thermolog.operators.keyed import resolve_readings
 from thermolog.operators.series import offset_gaps as offset_gap_runs
 from thermolog.schemas import KEPT
 from thermolog.sources.tables import load_table, table_path
-from thermolog.sources.topics import TopicSource, read_all_topics, read_topic as read_topic_records
+from thermolog.sources.topics import TopicSource, check_start, read_all_topics, read_topic as read_topic_records, split_topics
 from thermolog.functions.timefn import instant_literal, parse_instant
 
 RECORDS = "sensor_records"
@@ -27,6 +27,9 @@ OFFSETS = "consumer_offsets"
 #: Topics read when a caller names none: the producers' event and test topics.
 DEFAULT_READ_TOPICS = "sensor-events,sensor-test"
 
+#: All topics, with the connectivity probes.
+ALL_TOPICS = "sensor-events,sensor-test,sensor"
+
 #: Instant used by the as-of view when a caller names none.
 DEFAULT_AS_OF = "2024-03-08T00:00:00+00:00"
 
@@ -436,3 +439,49 @@ SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS readings,
          AS max_days_late
 FROM kept GROUP BY 1
 """
+
+
+def ingest_start_positions(
+    spark: SparkSession, base_dir: str, group: str = "sensor-audit", topics=ALL_TOPICS, starting_offset: str = "latest"
+) -> DataFrame:
+    """A start position for every partition of the topics: the group's saved one, else the end or the beginning."""
+    check_start(starting_offset, ("latest", "earliest"))
+    place = F.max("offset") + 1 if starting_offset == "latest" else F.min("offset")
+    ends = _records(spark, base_dir).groupBy("topic", "partition").agg(place.alias("start_offset"))
+    return audit.start_positions(ends, load_table(spark, base_dir, OFFSETS), group, split_topics(topics))
+
+
+INGEST_START_POSITIONS_SQL = """
+WITH saved AS (
+  SELECT topic, "partition", committed_offset FROM consumer_offsets WHERE group_id = 'sensor-audit'
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition" ORDER BY commit_time DESC, committed_offset DESC) = 1),
+known AS (SELECT topic, "partition" FROM sensor_records UNION SELECT topic, "partition" FROM consumer_offsets),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS next FROM sensor_records GROUP BY 1, 2)
+SELECT topic, "partition", coalesce(committed_offset, next, 0) AS start_offset, committed_offset IS NOT NULL AS saved
+FROM known LEFT JOIN saved USING (topic, "partition") LEFT JOIN ends USING (topic, "partition")
+WHERE topic IN ('sensor-events', 'sensor-test', 'sensor')
+"""
+
+
+def restated_daily_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily device figures that late or corrected readings changed after the day's report was published."""
+    return audit.restated_days(rec.kept_readings(_labelled(spark, base_dir)))
+
+
+RESTATED_DAILY_REPORTS_SQL = LABELLED_RECORDS_SQL + """
+, ranked AS (
+  SELECT deviceId, time, CAST(timezone('UTC', time) AS DATE) AS day, CAST(temperature AS INTEGER) AS temperature, "timestamp", topic, "partition", "offset"
+  FROM kept),
+published AS (
+  SELECT deviceId, day, max(temperature) AS hi, min(temperature) AS lo, count(temperature) AS n FROM (
+    SELECT * FROM ranked WHERE "timestamp" <= timezone('UTC', CAST(day + 1 AS TIMESTAMP))
+    QUALIFY row_number() OVER (PARTITION BY deviceId, time ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) = 1)
+  GROUP BY 1, 2),
+now AS (
+  SELECT deviceId, CAST(timezone('UTC', time) AS DATE) AS day, max(temperature) AS hi, min(temperature) AS lo, count(temperature) AS n
+  FROM resolved GROUP BY 1, 2)
+SELECT now.deviceId, now.day, p.hi AS published_max, p.lo AS published_min, coalesce(p.n, 0) AS published_count,
+       now.hi AS current_max, now.lo AS current_min, now.n AS current_count
+FROM now LEFT JOIN published p ON p.deviceId = now.deviceId AND p.day = now.day
+WHERE p.hi IS DISTINCT FROM now.hi OR p.lo IS DISTINCT FROM now.lo OR coalesce(p.n, 0) <> now.n
+"""

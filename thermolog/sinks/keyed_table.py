@@ -12,24 +12,38 @@ greatest version per (deviceId, time):
   same versions and values, which the read collapses, so appends are safe to
   repeat. Batch versions never come from batch ids or wall-clock time, which a
   new checkpoint or a rerun would change;
-* ``compact`` rewrites the log into one row per key, partitioned by day.
+* every write adds files to the days it touches. ``compact_in_place`` merges them
+  and drops superseded rows; survivors keep their versions, so that old messages
+  read again still lose against them. ``compact`` writes a plain copy elsewhere.
+
+Any number of jobs may append at the same time. Compacting and replacing a day
+rewrite folders, so no other job may write to those days meanwhile.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermolog.functions.timefn import parse_day, parse_instant, utc_day
 from thermolog.operators.keyed import READING_VALUES, latest_per_key
 from thermolog.schemas import READING_COLUMNS, READING_KEY, READING_SCHEMA
+from thermolog.session import ensure_checkpoint_dir
 
 #: Version columns stored with every row of the log, compared in this order.
 VERSION_COLUMNS = ["v_time", "v_topic", "v_partition", "v_offset"]
 LOG_COLUMNS = READING_COLUMNS + VERSION_COLUMNS + ["day"]
+LOG_SCHEMA = T.StructType([
+    *READING_SCHEMA.fields,
+    T.StructField("v_time", T.TimestampType()), T.StructField("v_topic", T.StringType()),
+    T.StructField("v_partition", T.IntegerType()), T.StructField("v_offset", T.LongType()), T.StructField("day", T.DateType()),
+])
+#: Spark names all files of one write after it.
+WRITE_OF_FILE = re.compile(r"/day=([^/]+)/part-\d+-([0-9a-f-]{36})")
 
 
 def versioned_from_records(readings: DataFrame) -> DataFrame:
@@ -49,12 +63,14 @@ def versioned_batch(readings: DataFrame, version_time, label: str = "batch") ->
 
     ``version_time`` orders this batch against other writes (a later instant
     wins) and must be supplied by the caller, e.g. the batch's extraction time,
-    so that writing the same batch again gives the same rows.
+    so that writing the same batch again gives the same rows. Among writes of the
+    same instant the greater ``label`` wins, records being labelled by their topic.
+    None ranks a batch before all other writes.
     """
-    seconds = parse_instant(version_time) if not isinstance(version_time, int) else version_time
+    seconds = version_time if version_time is None or isinstance(version_time, int) else parse_instant(version_time)
     return readings.select(
         *READING_COLUMNS,
-        F.timestamp_seconds(F.lit(seconds)).alias("v_time"),
+        F.timestamp_seconds(F.lit(seconds).cast("long")).alias("v_time"),
         F.lit(label).alias("v_topic"),
         F.lit(0).alias("v_partition"),
         F.lit(0).cast("long").alias("v_offset"),
@@ -63,9 +79,18 @@ def versioned_batch(readings: DataFrame, version_time, label: str = "batch") ->
 
 
 def append_log(log_rows: DataFrame, path: str) -> None:
-    """Append versioned rows to the log, in the layout that the stream ingest writes: a folder for each day and write."""
-    rows = log_rows.select(*LOG_COLUMNS, F.lit(f"write-{uuid.uuid4().hex}").alias("batch"))
-    rows.write.mode("append").partitionBy("day", "batch").parquet(path)
+    """Add versioned rows to the table, which is created if there is none yet.
+
+    Rows are clustered by day, so that a task writes to few folders, while adaptive
+    execution spreads a large day over several tasks.
+    """
+    rows = log_rows.select(*LOG_COLUMNS).hint("rebalance", "day")
+    rows.write.mode("append").partitionBy("day").parquet(path)
+
+
+def create_table(spark: SparkSession, path: str) -> None:
+    """Make an empty table at ``path``; one that is there stays as it is."""
+    append_log(spark.createDataFrame([], LOG_SCHEMA), path)
 
 
 def upsert_readings(readings: DataFrame, path: str, version_time, label: str = "batch") -> None:
@@ -77,19 +102,47 @@ def upsert_readings(readings: DataFrame, path: str, version_time, label: str = "
 def read_log(spark: SparkSession, path: str, day=None) -> DataFrame:
     """The keyed table held by a log: one row per key, greatest version wins.
 
-    A log no write has reached yet (an ingest that has only seen empty or
-    rejected input) reads as an empty table.
+    A table without rows reads as an empty one; a path without a table is an error.
     """
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return spark.createDataFrame([], READING_SCHEMA)
+    log = spark.read.schema(LOG_SCHEMA).parquet(path)
     if day is not None:
         log = log.where(F.col("day") == F.lit(parse_day(day)))
-    resolved = latest_per_key(log, ["day", *READING_KEY], VERSION_COLUMNS, READING_VALUES)
-    return resolved.select(*READING_COLUMNS)
+    return survivors(log).select(*READING_COLUMNS)
+
+
+def survivors(log: DataFrame) -> DataFrame:
+    """The rows of the log that no later write has replaced, one for each key."""
+    return latest_per_key(log, ["day", *READING_KEY], VERSION_COLUMNS, READING_VALUES, with_order=True).select(*LOG_COLUMNS)
+
+
+def compact_in_place(spark: SparkSession, path: str) -> None:
+    """Merge what several writes left in a day, without the rows that later ones replaced.
+
+    Days that one write made are left alone, so repeating this changes nothing. The
+    merged rows lie in the shared checkpoint folder before they take a day's place.
+    """
+    log = spark.read.schema(LOG_SCHEMA).parquet(path)
+    writes = defaultdict(set)
+    for file in log.inputFiles():
+        day, write = WRITE_OF_FILE.search(file).groups()
+        writes[day].add(write)
+    days = [parse_day(day) for day, found in writes.items() if len(found) > 1]
+    if not days:
+        return
+    ensure_checkpoint_dir(spark)
+    merged = survivors(log.where(F.col("day").isin(days))).hint("rebalance", "day").sortWithinPartitions("day", *READING_KEY)
+    (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+
+
+def replace_day(log_rows: DataFrame, path: str, day) -> None:
+    """Put ``log_rows`` of one UTC day in the place of all that the table holds for it; nothing else is written.
+
+    Rows of other days are left out. Without any row the day becomes empty.
+    """
+    date = parse_day(day)
+    ensure_checkpoint_dir(log_rows.sparkSession)
+    rows = log_rows.select(*LOG_COLUMNS).where(F.col("day") == F.lit(date)).drop("day").checkpoint()
+    rows.write.mode("overwrite").parquet(f"{path}/day={date.isoformat()}")
 
 
 def compact(spark: SparkSession, log_path: str, out_path: str) -> DataFrame:

@@ -44,7 +44,7 @@ def split_topics(topics) -> list[str]:
     return out
 
 
-def _check_start(starting_offsets: str, allowed: tuple[str, ...]) -> None:
+def check_start(starting_offsets: str, allowed: tuple[str, ...]) -> None:
     if starting_offsets not in allowed:
         raise ValueError(f"starting position {starting_offsets!r} is not one of {allowed}")
 
@@ -65,7 +65,7 @@ def read_topic(
     """
     if starting_offsets == "latest":
         raise ValueError("a bounded topic read starts at 'earliest'; 'latest' is refused")
-    _check_start(starting_offsets, ("earliest",))
+    check_start(starting_offsets, ("earliest",))
     names = split_topics(topics)
     if source.is_kafka:
         df = (
@@ -127,7 +127,7 @@ def read_topic_stream(
     if source.is_kafka:
         # Kafka also takes per-partition positions as JSON, e.g. saved commits.
         if not starting_offsets.lstrip().startswith("{"):
-            _check_start(starting_offsets, ("earliest", "latest"))
+            check_start(starting_offsets, ("earliest", "latest"))
         reader = spark.readStream.format("kafka").options(**source.options)
         reader = reader.option("subscribe", ",".join(names)) if names else reader.option("subscribePattern", ".*")
         return reader.option("startingOffsets", starting_offsets).load().select(

@@ -8,10 +8,14 @@ does not depend on batch boundaries, replays or restarts:
 
 * progress is saved in the checkpoint after the batch's writes succeed; a
   restart re-runs the unfinished batch with the same id and the same records;
-* every write of a batch replaces that batch's own folder (dynamic partition
-  overwrite on ``batch``), so a re-run leaves no second copy;
 * versions come from the records (timestamp, topic, partition, offset), never
-  from batch ids or clocks.
+  from batch ids or clocks, so readings that a re-run adds again are the same
+  versions of the same rows;
+* rejects and saved positions go to a folder for each batch, which a re-run
+  replaces (dynamic partition overwrite on ``batch``).
+
+Every batch adds files to the days it touches. ``compact_every`` merges them now
+and then, between two batches, when nothing else writes to the table.
 
 Failures are not caught: a failing batch stops the query and the next start
 resumes from the last committed batch.
@@ -19,21 +23,25 @@ resumes from the last committed batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermolog.operators import records as rec
-from thermolog.operators.keyed import latest_per_key
-from thermolog.operators.topic_audit import latest_commits
-from thermolog.sinks.keyed_table import LOG_COLUMNS, VERSION_COLUMNS, upsert_native, versioned_from_records
+from thermolog.operators.keyed import READING_VALUES, latest_per_key
+from thermolog.operators.topic_audit import latest_commits, start_positions
+from thermolog.sinks.keyed_table import (
+    VERSION_COLUMNS, append_log, compact_in_place, create_table, upsert_native, versioned_from_records,
+)
 from thermolog.sinks.preview import preview
 from thermolog.schemas import READING_KEY, READING_COLUMNS
-from thermolog.sources.topics import DEFAULT_TOPICS, TopicSource, read_topic_stream
+from thermolog.sources.topics import DEFAULT_TOPICS, TopicSource, read_topic_stream, split_topics
+
 
-def write_batch_output(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch=<query>-<id>``, replacing a
     previous attempt of the same batch and nothing else.
 
@@ -42,12 +50,7 @@ def write_batch_output(df: DataFrame, path: str, batch_id: int, partition_by: li
     """
     query = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     out = df.withColumn("batch", F.lit(f"{query}-{batch_id}"))
-    if partition_by:
-        # Cluster rows by folder so each task writes few files; adaptive
-        # execution splits a large folder over several tasks.
-        out = out.hint("rebalance", *partition_by)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*(partition_by or []), "batch").parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
 def ingest_batch(
@@ -58,6 +61,7 @@ def ingest_batch(
     preview_rows: int = 0,
     after_write: Callable[[DataFrame, int], None] | None = None,
     native_store: dict | None = None,
+    compact_every: int | None = None,
 ) -> None:
     """Process one micro-batch of records (see module doc).
 
@@ -77,11 +81,10 @@ def ingest_batch(
             upsert_native(readings, native_store["format"], native_store.get("options", {}))
         else:
             rows = versioned_from_records(readings)
-            # One row per key and day per batch keeps the log small.
-            key = ["day", *READING_KEY]
-            values = [c for c in LOG_COLUMNS if c not in key and c not in VERSION_COLUMNS]
-            newest = latest_per_key(rows, key, VERSION_COLUMNS, values, with_order=True)
-            write_batch_output(newest.select(*LOG_COLUMNS), table, batch_id, ["day"])
+            # One row per key and batch keeps the log small.
+            append_log(latest_per_key(rows, ["day", *READING_KEY], VERSION_COLUMNS, READING_VALUES, with_order=True), table)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                compact_in_place(batch.sparkSession, table)
         if after_write is not None:
             after_write(labelled, batch_id)
     finally:
@@ -99,15 +102,19 @@ def ingest_stream(
     after_write: Callable[[DataFrame, int], None] | None = None,
     query_name: str | None = None,
     native_store: dict | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting a stream of records (``sources.topics.read_topic_stream``).
 
     ``available_now`` processes what is there and stops (tests, backfills);
     otherwise a processing-time trigger fires every ``trigger``. See
-    ``ingest_batch`` for ``native_store``.
+    ``ingest_batch`` for ``native_store``. With ``compact_every`` the table is
+    compacted after so many batches, again and again.
     """
+    if native_store is None:
+        create_table(records.sparkSession, table)
     writer = records.writeStream.foreachBatch(
-        lambda df, bid: ingest_batch(df, bid, table, rejects, preview_rows, after_write, native_store)
+        lambda df, bid: ingest_batch(df, bid, table, rejects, preview_rows, after_write, native_store, compact_every)
     ).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -131,13 +138,23 @@ def from_saved_positions(spark: SparkSession, records: DataFrame, positions: Dat
     return joined.where(F.col("offset") >= F.col("committed_offset")).drop("committed_offset")
 
 
-def kafka_starting_offsets(positions: DataFrame) -> str:
-    """Kafka ``startingOffsets`` JSON for saved positions (one row per partition)."""
-    import json
+#: What Kafka takes for the end and the beginning of a partition.
+KAFKA_PLACES = {"latest": -1, "earliest": -2}
+
 
+def kafka_starting_offsets(
+    offsets: DataFrame, group: str, partitions: Mapping[str, int], starting_offset: str = "latest"
+) -> str:
+    """Kafka ``startingOffsets`` JSON: the group's saved position of each partition, else ``starting_offset``.
+
+    Kafka wants every partition named, so ``partitions`` gives their number for each topic.
+    """
+    place = KAFKA_PLACES[starting_offset]
+    rows = [(topic, number, place) for topic, count in partitions.items() for number in range(count)]
+    ends = offsets.sparkSession.createDataFrame(rows, "topic string, partition int, start_offset long")
     spec: dict = {}
-    for r in positions.collect():
-        spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["committed_offset"])
+    for r in start_positions(ends, offsets, group, list(partitions)).collect():
+        spec.setdefault(r["topic"], {})[str(r["partition"])] = r["start_offset"]
     return json.dumps(spec)
 
 
@@ -153,21 +170,23 @@ def resume_ingest(
     topics=DEFAULT_TOPICS,
     available_now: bool = False,
     trigger: str = "5 seconds",
+    partitions: Mapping[str, int] | None = None,
 ) -> StreamingQuery:
-    """Restart the ingest from ``group``'s saved positions.
+    """Restart the ingest from ``group``'s saved positions; partitions without one start at their end.
 
+    For Kafka, ``partitions`` gives the number of partitions of each topic.
     Positions are loaded before reading. After each batch's writes succeed
     the next position of every partition it read is appended to ``commits``
     (group, topic, partition, committed_offset, commit_time), so positions
     only advance past records that are stored.
     """
-    from thermolog.sources.topics import split_topics
-
     names = split_topics(topics)
-    positions = saved_positions(offsets, group, names)
     if source.is_kafka:
-        stream = read_topic_stream(spark, source, names, starting_offsets=kafka_starting_offsets(positions))
+        if set(names) != set(partitions or {}):
+            raise ValueError("for Kafka, give the number of partitions of every topic")
+        stream = read_topic_stream(spark, source, names, starting_offsets=kafka_starting_offsets(offsets, group, partitions))
     else:
+        positions = saved_positions(offsets, group, names)
         stream = from_saved_positions(spark, read_topic_stream(spark, source, names, "earliest"), positions)
 
     def commit(labelled: DataFrame, batch_id: int) -> None:
