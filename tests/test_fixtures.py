@@ -200,4 +200,4 @@ def test_device_report_answers(spark, small_store):
         "a": (130, 0), "b": (20, 20), "c": (None, None), "d": (7, 7)}
     assert {r.deviceId: r["count"] for r in counts.collect()} == {"a": 4, "b": 1, "c": 0, "d": 1}
     assert {r.deviceId: (r.maxTemperature, r.minTemperature) for r in on_day.collect()} == {
-        "a": (130, 46), "b": (20, 20)}
+        "a": (130, 46), "b": (20, 20), "c": (None, None)}

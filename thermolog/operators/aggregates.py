@@ -61,6 +61,8 @@ def device_report(readings: DataFrame, day) -> DataFrame:
 
     One scan and one shuffle answer all three report questions: the day's
     figures are conditional aggregates, not a second pass over the table.
+    ``dayReadings`` counts the device's readings of that day, with or without a
+    temperature.
     """
     d = parse_day(day)
     on_day = on_utc_day("time", d)
@@ -70,19 +72,17 @@ def device_report(readings: DataFrame, day) -> DataFrame:
         F.count(_temp()).alias("count"),
         F.max(F.when(on_day, _temp())).alias("dayMaxTemperature"),
         F.min(F.when(on_day, _temp())).alias("dayMinTemperature"),
+        F.count_if(on_day).alias("dayReadings"),
     )
 
 
 def device_report_answers(report: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three answers of a ``device_report``: per-device range, counted
-    temperatures, and range on the report day (devices without a recorded
-    temperature that day are absent). All three are projections of the one
-    aggregate."""
+    temperatures, and range on the report day (devices silent that day are
+    absent). All three are projections of the one aggregate."""
     ranges = report.select("deviceId", "maxTemperature", "minTemperature")
     counts = report.select("deviceId", "count")
-    on_day = report.where(
-        F.col("dayMaxTemperature").isNotNull() | F.col("dayMinTemperature").isNotNull()
-    ).select(
+    on_day = report.where(F.col("dayReadings") > 0).select(
         "deviceId",
         F.col("dayMaxTemperature").alias("maxTemperature"),
         F.col("dayMinTemperature").alias("minTemperature"),

@@ -2,49 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from thermolog.operators.records import decode_values
-from thermolog.session import new_work_dir
+from thermolog.session import ensure_checkpoint_dir
 
+#: The entry for payloads that aren't JSON.
+NOT_JSON = "_corrupt_record"
 
-def _leaves(schema: T.StructType, prefix: str = ""):
-    for f in schema.fields:
-        path = f"{prefix}{f.name}"
-        if isinstance(f.dataType, T.StructType):
-            yield from _leaves(f.dataType, path + ".")
-        else:
-            yield path, f.dataType.simpleString()
 
+def infer_payload_fields(records: DataFrame, topic: str) -> DataFrame:
+    """Every field in the non-empty payloads of ``topic``, with the narrowest type that holds all its values.
 
-def infer_payload_fields(spark: SparkSession, records: DataFrame, topic: str) -> DataFrame:
-    """Leaf fields of the schema inferred from every non-empty payload of ``topic``.
+    Columns: topic, field (names joined by dots; one with a dot itself is in
+    backticks), data_type, payloads (how many have a value there) and total
+    (payloads read). Names that differ in case are different fields. A field that is
+    an object in some payloads only is listed as VARIANT, besides the fields in it.
 
-    Columns: topic, field (dotted path), data_type, payloads (rows with a
-    value there), total (payloads read). Payloads that are not JSON appear
-    under ``_corrupt_record``. Inference reads every line (samplingRatio 1).
+    Goes down one level of nesting at a time. Values stay where they are: each task
+    merges the types it sees, and one row for each field is shuffled.
     """
-    texts = decode_values(records.where(F.col("topic") == topic)).where(F.length("value") > 0).select("value")
-    path = new_work_dir(spark, "payload-text")
-    texts.write.text(path)
-    parsed = spark.read.option("samplingRatio", 1.0).json(path)
-    fields = list(_leaves(parsed.schema))
-    if not fields:
-        schema = "topic string, field string, data_type string, payloads bigint, total bigint"
-        return spark.createDataFrame([], schema)
-    counts = parsed.agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.count(F.col(".".join(f"`{p}`" for p in name.split(".")))).alias(f"c{i}") for i, (name, _) in enumerate(fields)],
-    )
-    long = counts.unpivot("total", [f"c{i}" for i in range(len(fields))], "_slot", "payloads")
-    names = F.create_map(*[x for i, (name, _) in enumerate(fields) for x in (F.lit(f"c{i}"), F.lit(name))])
-    types = F.create_map(*[x for i, (_, dtype) in enumerate(fields) for x in (F.lit(f"c{i}"), F.lit(dtype))])
-    return long.select(
-        F.lit(topic).alias("topic"),
-        names[F.col("_slot")].alias("field"),
-        types[F.col("_slot")].alias("data_type"),
-        "payloads",
-        "total",
-    )
+    ensure_checkpoint_dir(records.sparkSession)
+    texts = records.where((F.col("topic") == topic) & (F.length("value") > 0)).select(F.col("value").cast("string").alias("text"))
+    level = texts.select(F.lit("").alias("field"), F.try_parse_json("text").alias("value"))
+    seen = level.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("value").isNull()).alias("bad")).first()
+    found = level.sparkSession.createDataFrame([(NOT_JSON, "STRING", seen.bad)] if seen.bad else [], "field string, data_type string, payloads long")
+    while True:
+        name = F.when(F.col("key").contains("."), F.concat(F.lit("`"), "key", F.lit("`"))).otherwise(F.col("key"))
+        level = (level.select("field", F.explode(F.col("value").try_cast("map<string,variant>")).alias("key", "value"))
+                 .select(F.concat("field", F.when(F.col("field") != "", ".").otherwise(""), name).alias("field"), "value"))
+        fields = level.groupBy("field").agg(F.schema_of_variant_agg("value").alias("data_type"),
+                                            F.count_if(F.schema_of_variant("value") != "VOID").alias("payloads")).checkpoint()
+        if fields.isEmpty():
+            break
+        found = found.unionByName(fields.where(~F.col("data_type").startswith("OBJECT")))
+    return found.select(F.lit(topic).alias("topic"), "field", "data_type", "payloads", F.lit(seen.total).alias("total"))

@@ -306,4 +306,4 @@ def rank_within_groups(
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*piece, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     joined = local.join(offsets, piece, "inner")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name))
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))

@@ -125,7 +125,7 @@ def version_history(kept: DataFrame) -> DataFrame:
     base = kept.select("topic", "partition", "offset", "deviceId", "time", "temperature", "timestamp")
     order = [F.col(c).desc() for c in ARRIVAL_ORDER]
     ranked = rank_within_groups(base, ["deviceId", "time"], order, "version")
-    return ranked.select("topic", "partition", "offset", "deviceId", "time", "temperature", "version",
+    return ranked.select("topic", "partition", "offset", "deviceId", "time", "temperature", F.col("version").cast("int").alias("version"),
                          (F.col("version") > 1).alias("superseded"))
 
 

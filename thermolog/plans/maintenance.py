@@ -9,14 +9,16 @@ result reflects the stored table and not just the plan that produced it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermolog.operators import conform
 from thermolog.operators import records as rec
 from thermolog.operators.keyed import overlay, resolve_readings
 from thermolog.plans.topics import LABELLED_RECORDS_SQL, record_source
-from thermolog.schemas import ARRIVAL_ORDER, READING_COLUMNS
+from thermolog.schemas import ARRIVAL_ORDER, READING_COLUMNS, READING_KEY, READING_SCHEMA
 from thermolog.session import new_work_dir
 from thermolog.sinks import keyed_table
+from thermolog.sinks.records import append_records, placed_records, time_after, to_records, topic_ends
 from thermolog.sinks.records import encode_envelopes as encode_readings
 from thermolog.sinks.records import publish_readings as publish
 from thermolog.sources.tables import load_table
@@ -28,7 +30,7 @@ LEGACY_STORE = "legacy_readings"
 
 
 def _read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*READING_COLUMNS)
+    return spark.read.schema(READING_SCHEMA).parquet(path).select(*READING_COLUMNS)
 
 
 def conform_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,9 +177,9 @@ def ingest_topic_batch(
     """Read the subscribed topics from the earliest offset, quarantine unusable
     messages and write the keyed table in one batch run.
 
-    The read is a pushed-down topic filter; the rejects pass drops copies only
-    among the few rejected rows, and the readings pass resolves keys with one
-    partial-aggregated shuffle.
+    The read is a pushed-down topic filter. Messages are parsed once and written with
+    their labels, without the payloads of usable ones; rejects and readings are both
+    taken from that, and keys are resolved with one partial-aggregated shuffle.
     """
     source = record_source(base_dir)
     return ingest_records_batch(spark, source, topics, starting_offsets)
@@ -190,9 +192,10 @@ def ingest_records_batch(
     """Batch ingest of ``topics`` from ``source`` into a keyed table at ``out``."""
     records = read_topic(spark, source, topics, starting_offsets, distinct=False)
     out = out or new_work_dir(spark, "ingest-batch")
-    labelled = rec.label_records(records, keep_payload=True)
+    rec.label_records(records, keep_payload=True).write.mode("overwrite").parquet(f"{out}/labelled")
+    labelled = spark.read.parquet(f"{out}/labelled")
     rec.distinct_records(rec.rejects(labelled)).write.mode("overwrite").parquet(f"{out}/rejects")
-    table = resolve_readings(rec.kept_readings(rec.label_records(records)))
+    table = resolve_readings(rec.kept_readings(labelled))
     keyed_table.write_partitioned(table, f"{out}/readings")
     return _read_back(spark, f"{out}/readings")
 
@@ -217,3 +220,37 @@ def publish_readings(
     store = load_table(spark, base_dir, STORE).select(*READING_COLUMNS)
     publish(store, TopicSource(path=out), topic=topic, partitions=partitions)
     return spark.read.parquet(out).select("key", "value", "topic")
+
+
+def publish_store_changes(spark: SparkSession, base_dir: str, topic: str = "sensor-events") -> DataFrame:
+    """Append to ``topic`` a record for each stored reading that it lacks or holds differently.
+
+    Returns these readings with the place of their records, which lie in a folder of
+    their own; the topic's earlier records stay as they are.
+    """
+    records = read_topic(spark, record_source(base_dir), topic, distinct=False)
+    store = load_table(spark, base_dir, STORE)
+    placed, ends = changes_for_topic(store, records, topic)
+    append_records(to_records(placed, topic, time_after(ends)), TopicSource(path=new_work_dir(spark, "appended")))
+    return placed
+
+
+def changes_for_topic(store: DataFrame, records: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
+    """Stored readings that bring ``topic`` into line with the store, placed behind its records, and where these end."""
+    held = resolve_readings(rec.kept_readings(rec.label_records(records)))
+    values = [c for c in READING_COLUMNS if c not in READING_KEY]
+    held = held.select(*READING_KEY, F.struct(*values).alias("_held"))
+    changed = store.select(*READING_COLUMNS).join(held, READING_KEY, "left").where(~F.struct(*values).eqNullSafe(F.col("_held")))
+    ends = topic_ends(records, topic)
+    partitions = sorted(r.partition for r in ends.select("partition").collect()) or [0]
+    return placed_records(changed, partitions, ends).select(*READING_COLUMNS, "partition", "offset"), ends
+
+
+PUBLISH_STORE_CHANGES_SQL = LABELLED_RECORDS_SQL.replace(
+    "FROM sensor_records)", "FROM sensor_records WHERE topic = 'sensor-events')"
+) + """
+SELECT s.deviceId, s.temperature, s.latitude, s.longitude, s.time
+FROM sensor_readings s LEFT JOIN resolved r ON s.deviceId = r.deviceId AND s.time = r.time
+WHERE r.deviceId IS NULL OR s.temperature IS DISTINCT FROM r.temperature
+   OR s.latitude IS DISTINCT FROM r.latitude OR s.longitude IS DISTINCT FROM r.longitude
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermolog.operators import aggregates as agg
 from thermolog.operators import series
 from thermolog.operators import windows as win
+from thermolog.session import ensure_checkpoint_dir
 from thermolog.sinks.preview import preview
 from thermolog.sources.store import read_readings
 from thermolog.sources.tables import table_path
@@ -71,14 +72,16 @@ def device_report(spark: SparkSession, base_dir: str, day=DEFAULT_REPORT_DAY, sh
     """Overall range and count plus the report day's range, from one scan.
 
     With ``show`` the three answers (range, count, day range) are printed with
-    their schemas; the single aggregate is cached so printing does not rescan.
+    their schemas; the single aggregate is written to the shared checkpoint folder
+    first, so that printing does not scan the store again.
     """
     report = agg.device_report(_store(spark, base_dir), day)
     if show:
-        report = report.persist()
+        ensure_checkpoint_dir(spark)
+        report = report.checkpoint()
         for answer in agg.device_report_answers(report):
             preview(answer)
-    return report
+    return report.drop("dayReadings")
 
 
 DEVICE_REPORT_SQL = """

@@ -124,16 +124,17 @@ SELECT topic, "partition", "offset", deviceId, time, CAST(temperature AS INTEGER
 FROM kept WHERE temperature > 100
 """
 
-# One availableNow run over the dump is a single batch: every window that ends
-# at or before the final watermark (latest reading time minus ten minutes) is
-# emitted, counting each record once and leaving out readings stamped after
-# their own arrival.
+# One availableNow run over the dump is a single batch: every window that ends at or
+# before the final watermark is emitted, counting each record once. The watermark is ten
+# minutes behind the latest reading, or its arrival if that was earlier. Readings stamped
+# after their arrival belong to the window in which they arrived until that closes.
 STREAM_WINDOW_STATS_WATERMARKED_SQL = LABELLED_RECORDS_SQL + """
-, ok AS (SELECT * FROM kept WHERE time <= "timestamp"),
-w AS (SELECT deviceId, to_timestamp(floor(epoch(time) / 300) * 300) AS ws, temperature FROM ok)
+, seen AS (SELECT *, least(time, "timestamp") AS seen FROM kept),
+w AS (
+  SELECT deviceId, to_timestamp(floor(epoch(time) / 300) * 300) AS ws, temperature FROM seen
+  WHERE to_timestamp(floor(epoch(seen) / 300) * 300) + INTERVAL 5 MINUTE <= (SELECT max(seen) FROM seen) - INTERVAL 10 MINUTE)
 SELECT deviceId, ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, count(*) AS readings,
        CAST(max(temperature) AS INTEGER) AS maxTemperature, CAST(min(temperature) AS INTEGER) AS minTemperature,
        avg(temperature) AS avgTemperature
 FROM w GROUP BY deviceId, ws
-HAVING ws + INTERVAL 5 MINUTE <= (SELECT max(time) FROM ok) - INTERVAL 10 MINUTE
 """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from thermolog.operators import records as rec
 from thermolog.operators import topic_audit as audit
+from thermolog.operators.infer import infer_payload_fields
 from thermolog.operators.keyed import resolve_readings
 from thermolog.operators.series import offset_gaps as offset_gap_runs
 from thermolog.schemas import KEPT
@@ -414,16 +415,8 @@ FROM c LEFT JOIN e ON e.topic = c.topic AND e."partition" = c."partition"
 
 
 def infer_payloads(spark: SparkSession, base_dir: str, topic: str = "sensor-events") -> DataFrame:
-    """Infer one schema from every payload of ``topic`` and list its fields.
-
-    Payload text is written once under the shared folder and read back with
-    ``spark.read.json``, whose schema inference runs on the executors over all
-    lines. The result lists every leaf field path with its inferred type and
-    how many payloads carry a value there.
-    """
-    from thermolog.operators.infer import infer_payload_fields
-
-    return infer_payload_fields(spark, _records(spark, base_dir), topic)
+    """Infer one schema from every payload of ``topic`` and list its fields, each with its type and how many payloads have it."""
+    return infer_payload_fields(_records(spark, base_dir), topic)
 
 
 def late_reading_backlog_by_day(spark: SparkSession, base_dir: str) -> DataFrame:

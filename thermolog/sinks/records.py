@@ -5,26 +5,28 @@ device land in one partition and keep their order there, while devices spread
 over partitions. The value is the JSON envelope.
 
 Kafka gets the records through Spark's Kafka sink. Offline, records are
-written in the Kafka source's column layout to a folder, with dense offsets
-per partition computed without funnelling a partition through one task:
-rows are cut into chunks (UTC day x a hash bucket of the device), chunk sizes
-are summed into per-partition base offsets over a small table, and each chunk
-numbers its own rows.
+written in the Kafka source's column layout to a folder. As a broker would, this
+gives them offsets that go on where the topic's partition ends, without gaps,
+and a time after its newest record, so that what is published last wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolog.functions.envelope import envelope_json
-from thermolog.functions.timefn import epoch_seconds, parse_instant, utc_day
-from thermolog.schemas import RECORD_SCHEMA
+from thermolog.functions.timefn import epoch_seconds
+from thermolog.operators.series import rank_within_groups
+from thermolog.schemas import READING_COLUMNS, RECORD_SCHEMA
 from thermolog.sources.topics import TopicSource
 
 
-def encode_envelopes(readings: DataFrame) -> DataFrame:
-    """Stored readings -> (key, value): device id and JSON envelope text.
+def encode_envelopes(readings: DataFrame, *others: str) -> DataFrame:
+    """Stored readings -> (key, value): device id and JSON envelope text, then ``others``.
 
     ``time`` is written as integer epoch milliseconds of the whole second.
     """
@@ -32,72 +34,76 @@ def encode_envelopes(readings: DataFrame) -> DataFrame:
     value = envelope_json(
         F.col("deviceId"), F.col("temperature"), F.col("latitude"), F.col("longitude"), time_ms
     )
-    return readings.select(F.col("deviceId").alias("key"), value.alias("value"))
+    return readings.select(F.col("deviceId").alias("key"), value.alias("value"), *others)
 
 
-def partition_of(key: F.Column, partitions: int) -> F.Column:
-    """Stable partition of a message key."""
-    return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
+def topic_ends(records: DataFrame, topic: str) -> DataFrame:
+    """The next offset and the newest time of each partition that ``topic`` has."""
+    return records.where(F.col("topic") == topic).groupBy("partition").agg(
+        (F.max("offset") + 1).alias("next"), F.unix_micros(F.max("timestamp")).alias("newest"))
 
 
-def to_records(
-    readings: DataFrame,
-    topic: str,
-    partitions: int,
-    publish_time,
-    buckets_per_day: int = 64,
-) -> DataFrame:
-    """Readings as topic records with dense offsets per partition.
-
-    Within a partition, offsets follow (day, device bucket, device, time), so a
-    device's records appear in time order. ``publish_time`` stamps every record
-    (an explicit instant, so republishing the same table gives the same records).
+def placed_records(readings: DataFrame, partitions: Sequence[int], ends: DataFrame | None = None) -> DataFrame:
+    """Readings with the ``partition`` and ``offset`` their records get.
+
+    A device stays in one of ``partitions``, where its readings follow one another in
+    time. Offsets continue those in ``ends`` (partition, next), else start at 0.
     """
-    if partitions < 1:
-        raise ValueError("partitions must be >= 1")
-    seconds = parse_instant(publish_time)
-    enc = readings.select(
-        F.col("deviceId"),
-        F.col("time"),
-        utc_day("time").alias("_day"),
-        F.pmod(F.xxhash64("deviceId"), F.lit(buckets_per_day)).alias("_bucket"),
-        partition_of(F.col("deviceId"), partitions).alias("partition"),
-        envelope_json(
-            F.col("deviceId"), F.col("temperature"), F.col("latitude"), F.col("longitude"),
-            epoch_seconds("time") * F.lit(1000),
-        ).alias("_value"),
-    )
-    chunk = ["partition", "_day", "_bucket"]
-    sizes = enc.groupBy(*chunk).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("partition").orderBy("_day", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select(*chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    numbered = enc.select(
-        "*", F.row_number().over(Window.partitionBy(*chunk).orderBy("deviceId", "time")).alias("_rn")
-    )
-    with_base = numbered.join(bases, chunk, "inner")
-    return with_base.select(
-        F.encode(F.col("deviceId"), "UTF-8").alias("key"),
-        F.encode(F.col("_value"), "UTF-8").alias("value"),
-        F.lit(topic).alias("topic"),
-        F.col("partition"),
-        (F.col("_base") + F.col("_rn") - 1).cast("long").alias("offset"),
-        F.timestamp_seconds(F.lit(seconds)).alias("timestamp"),
-        F.lit(0).alias("timestampType"),
+    if not partitions:
+        raise ValueError("a topic needs a partition")
+    number = F.pmod(F.xxhash64("deviceId"), F.lit(len(partitions)))
+    known = F.array(*[F.lit(p) for p in partitions])
+    rows = readings.select(*READING_COLUMNS, F.get(known, number.cast("int")).alias("partition"))
+    ranked = rank_within_groups(rows, ["partition"], [F.col("time"), F.col("deviceId")], "_rank")
+    if ends is None:
+        return ranked.select(*rows.columns, (F.col("_rank") - 1).alias("offset"))
+    # One row for each partition of the topic.
+    return ranked.join(F.broadcast(ends.select("partition", "next")), "partition", "left").select(
+        *rows.columns, (F.coalesce("next", F.lit(0)) + F.col("_rank") - 1).alias("offset"))
+
+
+def to_records(placed: DataFrame, topic: str, timestamp: Column) -> DataFrame:
+    """Placed readings in the Kafka source's column layout, created at ``timestamp``."""
+    enc = encode_envelopes(placed, "partition", "offset")
+    return enc.select(
+        F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), F.lit(topic).alias("topic"),
+        "partition", "offset", timestamp.alias("timestamp"), F.lit(0).alias("timestampType"),
     )
 
 
+def append_records(records: DataFrame, sink: TopicSource) -> None:
+    """Add records to a topic's record folder; its earlier files stay as they are."""
+    records.select(RECORD_SCHEMA.names).write.mode("append").format(sink.format).options(**sink.options).save(sink.path)
+
+
+def time_after(ends: DataFrame) -> Column:
+    """A millisecond after the newest record; 1970 for a topic without records."""
+    newest = ends.agg(F.max("newest")).first()[0]
+    return F.timestamp_micros(F.lit(0 if newest is None else newest + 1000))
+
+
+def _held(spark: SparkSession, sink: TopicSource) -> DataFrame:
+    """The records in a folder; none where it doesn't exist yet."""
+    try:
+        return spark.read.schema(RECORD_SCHEMA).format(sink.format).options(**sink.options).load(sink.path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RECORD_SCHEMA)
+
+
 def publish_readings(
     readings: DataFrame,
     sink: TopicSource,
     topic: str = "sensor-test",
     partitions: int = 8,
-    publish_time="1970-01-01T00:00:00+00:00",
 ) -> None:
     """Send readings to ``topic``: through Kafka, or to a record folder offline.
 
     Kafka assigns offsets and times itself and partitions by key; the options
     of ``sink`` (``kafka.bootstrap.servers``, ``kafka.acks``, ``kafka.linger.ms``
-    ...) are passed through. The offline folder is appended to.
+    ...) are passed through. The offline folder is appended to; one publisher at a
+    time may write to it.
     """
     if sink.is_kafka:
         enc = encode_envelopes(readings)
@@ -109,10 +115,8 @@ def publish_readings(
             .save()
         )
         return
-    records = to_records(readings, topic, partitions, publish_time)
-    records.select([f.name for f in RECORD_SCHEMA.fields]).write.mode("append").format(sink.format).options(
-        **sink.options
-    ).save(sink.path)
+    ends = topic_ends(_held(readings.sparkSession, sink), topic)
+    append_records(to_records(placed_records(readings, range(partitions), ends), topic, time_after(ends)), sink)
 
 
 def publish_stream(
@@ -140,7 +144,7 @@ def publish_stream(
         writer = enc.writeStream.format("kafka").options(**sink.options).option("topic", topic)
     else:
         def write(batch: DataFrame, batch_id: int) -> None:
-            records = to_records(batch, topic, partitions, "1970-01-01T00:00:00+00:00")
+            records = to_records(placed_records(batch, range(partitions)), topic, F.timestamp_seconds(F.lit(batch_id)))
             records = records.withColumn("offset", F.col("offset") + F.lit(batch_id * 2**32))
             out = records.withColumn("batch", F.lit(batch_id).cast("long"))
             (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

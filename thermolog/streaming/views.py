@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermolog.functions.timefn import ms_to_second, utc_day
+from thermolog.functions.timefn import ms_to_second, truncate_to, utc_day
 from thermolog.operators import records as rec
 from thermolog.operators.keyed import latest_per_key
 from thermolog.schemas import ARRIVAL_ORDER, KEPT, READING_COLUMNS, RECORD_ID
@@ -156,38 +156,50 @@ def window_stats(
     records: DataFrame,
     out: str,
     checkpoint: str,
-    width: str = "5 minutes",
+    width: int = 300,
     lateness: str = "10 minutes",
     available_now: bool = False,
     trigger: str = "5 seconds",
 ) -> StreamingQuery:
-    """Per device ``width`` event-time windows of reading time, emitted once
-    the watermark (max reading time minus ``lateness``) passes their end;
-    readings arriving after their window closed are dropped, and a replayed
-    record counts once. Readings stamped after their own arrival (device clock
-    ahead) would drag the watermark forward and close windows early, so they
-    are left out."""
-    kept = rec.kept_readings(rec.label_records(records)).where(F.col("time") <= F.col("timestamp"))
+    """Per device windows of reading time, ``width`` seconds each, written once the watermark
+    passes their end; readings that arrive after that are dropped, and a replayed
+    record counts once.
+
+    A device clock that runs ahead must not close everybody's windows. So time
+    moves on (less ``lateness``) with the reading or its arrival, whichever is
+    earlier. Readings from the future are kept in the window in which they arrived
+    and written as a part of their own; ``read_window_stats`` puts parts together.
+    """
+    kept = rec.kept_readings(rec.label_records(records)).withColumn("seen", F.least("time", "timestamp"))
     stats = (
-        kept.withWatermark("time", lateness)
+        kept.withWatermark("seen", lateness)
         # A replayed copy counts once; its state expires with the watermark.
         .dropDuplicatesWithinWatermark(RECORD_ID)
-        .groupBy("deviceId", F.window("time", width).alias("w"))
+        .groupBy("deviceId", F.window("seen", f"{width} seconds"), truncate_to("time", width).alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
             F.max("temperature").alias("maxTemperature"),
             F.min("temperature").alias("minTemperature"),
-            F.avg("temperature").alias("avgTemperature"),
+            F.sum("temperature").alias("total"),
+            F.count("temperature").alias("temperatures"),
         )
-        .select("deviceId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "readings", "maxTemperature", "minTemperature", "avgTemperature")
+        .select("deviceId", "window_start", F.timestamp_seconds(F.unix_seconds("window_start") + width).alias("window_end"),
+                "readings", "maxTemperature", "minTemperature", "total", "temperatures")
     )
     writer = stats.writeStream.outputMode("append").foreachBatch(lambda df, bid: write_batch_output(df, out, bid))
     return _start(writer, checkpoint, available_now, trigger)
 
 
+WINDOW_SCHEMA = ("deviceId string, window_start timestamp, window_end timestamp, readings long, maxTemperature int, minTemperature int, "
+                 "total long, temperatures long")
+
+
 def read_window_stats(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).drop("batch")
+    """The windows closed so far, one row for each device and window."""
+    parts = spark.read.schema(WINDOW_SCHEMA).parquet(out)
+    return parts.groupBy("deviceId", "window_start", "window_end").agg(
+        F.sum("readings").alias("readings"), F.max("maxTemperature").alias("maxTemperature"), F.min("minTemperature").alias("minTemperature"),
+        F.try_divide(F.sum("total"), F.sum("temperatures")).alias("avgTemperature"))
 
 
 # -- record log ------------------------------------------------------------------
