@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from thermolog.llm.folds import bounded_sample
 from thermolog.llm.ngram_model import NgramModel, train_ngram_model
-from thermolog.llm.written import written
+from thermolog.llm.written import unused, written
 
 #: Shares of all tokens in a training mix, by language.
 SHARES = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
@@ -123,7 +123,8 @@ def repeat_for_shares(documents: DataFrame, shares: dict[str, float], domain: st
     rates = fit_rates(members, [total * share for share in shares.values()], least=1)
     rate = rates.of(memberships(F.col("text"), model)["chances"])
     times = F.explode(F.sequence(F.lit(1), copies(rate, "doc_id", "text")))
-    return documents.select(*documents.columns, times.alias("_copy")).drop("_copy")
+    copy = unused(documents, "copy")
+    return documents.select(*documents.columns, times.alias(copy)).drop(copy)
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

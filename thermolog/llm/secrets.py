@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermolog.llm.folds import bounded_sample
+from thermolog.llm.written import unused
 
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -122,9 +123,10 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 def without_secrets(documents: DataFrame) -> DataFrame:
     """The documents with every secret in ``text`` replaced by a mark, and ``n_chars`` counted anew where there is one."""
     model = train_randomness(random_samples(), ordinary_samples(documents))
-    found = documents.withColumn("_found", find_secrets(F.col("text"), model)).withColumn("text", redact(F.col("text"), F.col("_found")))
+    spans = unused(documents, "spans")
+    found = documents.withColumn(spans, find_secrets(F.col("text"), model)).withColumn("text", redact(F.col("text"), F.col(spans)))
     if "n_chars" in documents.columns:
-        changed = F.when(F.size("_found") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        changed = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))
         found = found.withColumn("n_chars", changed.cast(documents.schema["n_chars"].dataType))
     return found.select(*documents.columns)
 

@@ -34,7 +34,7 @@ def path_of(url: Column) -> Column:
 
 
 def canonical(url: Column) -> Column:
-    """One form for addresses of the same page; null for a null address.
+    """One form for addresses of the same page; null for a null address and for one without a host.
 
     Leaves out the scheme, a leading ``www.`` or ``m.``, the fragment, tracking
     parameters (``utm_*`` and ``ref``) and slashes at the end; sorts the others.
@@ -42,7 +42,7 @@ def canonical(url: Column) -> Column:
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
     query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
     kept = F.array_sort(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike("^(utm_[^=]*|ref)(=|$)")))
-    return F.when(url.isNotNull(), F.concat(host, F.regexp_replace(path_of(url), "/+$", ""), F.when(F.size(kept) > 0, F.lit("?")).otherwise(""),
+    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), "/+$", ""), F.when(F.size(kept) > 0, F.lit("?")).otherwise(""),
                                             F.array_join(kept, "&")))
 
 
@@ -100,11 +100,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], listed:
     """page_id, host, path, rule, verdict and listed for every page.
 
     The longest fitting rule decides; without one, ``block`` where the page's
-    canonical address is in ``listed`` (one column of addresses, repeated or null
-    ones allowed), else ``allow``. Pages without an address have an empty host
+    canonical address is in ``listed`` (one column of addresses, with or without a
+    scheme, repeated or null ones allowed), else ``allow``. Pages without an address have an empty host
     and path and are allowed.
     """
-    addresses = listed.select(canonical(F.col(listed.columns[0])).alias("address")).filter("address IS NOT NULL").distinct()
+    entry = F.col(listed.columns[0])
+    entry = F.when(entry.contains("://"), entry).otherwise(F.concat(F.lit("http://"), entry))
+    addresses = listed.select(canonical(entry).alias("address")).filter("address IS NOT NULL").distinct()
     bits = bloom_filter(addresses)
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = (pages.select("page_id", host.alias("host"), path.alias("path"), canonical(F.col("url")).alias("address"))

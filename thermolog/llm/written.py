@@ -9,3 +9,11 @@ def written(rows: DataFrame) -> DataFrame:
     """The same rows, computed now and written out, so that a lost executor doesn't cost them."""
     ensure_checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def unused(rows: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
