@@ -27,15 +27,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermolog.llm.textblocks import SPACE, mix, text_blocks, tokens
+from thermolog.llm.textblocks import SPACE, joined, mix, text_blocks, tokens
 from thermolog.llm.url_filter import bloom_filter, possibly_listed
-from thermolog.llm.written import written
+from thermolog.llm.written import unused, written
 
 BLANKS_ONLY = np.where(np.isin(np.arange(256), [9, 10, 11, 12, 13, 32]), SPACE, 1).astype(np.uint8)
 #: Frequencies are counted for tokens whose hash is below this, a quarter; sets are ordered to begin with those.
 COUNTED = np.uint64(1 << 62)
 #: Bits of the map of frequent tokens, 8 MB, and how many tokens it takes at most.
 MAP_BITS, MOST_FREQUENT = 26, 1 << 23
+#: Bytes of texts whose words are hashed at once; the working arrays take some forty times as many.
+HASHED_AT_ONCE = 1 << 18
 #: Rounds of comparing groups with one member before the rest is compared pair by pair.
 HUB_ROUNDS = 2
 #: Longs in the outline of a set.
@@ -43,25 +45,35 @@ OUTLINE = 16
 SKETCH = T.StructType().add("n", T.LongType()).add("set", T.LongType()).add("keys", T.ArrayType(T.LongType()))
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
+def shingle_sets(texts: pa.Array, size: int, block: int = HASHED_AT_ONCE) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingle hashes) of each text that has words.
 
     Words are runs of anything but white space, A-Z lower-cased; a text with fewer
-    than ``size`` words has one shingle of all of them. Parts of a word longer
-    than a megabyte count as words.
+    than ``size`` words has one shingle of all of them. Texts are read in blocks of
+    so many bytes; a word that goes on in the next block is put together again.
     """
     waiting: list[np.ndarray] = []
-    last = -1
-    for rows, starts, data in text_blocks(texts):
+    last, unfinished = -1, 0
+    for rows, starts, data in text_blocks(texts, block):
         folded = np.where((data >= 65) & (data <= 90), data | 0x20, data)
-        begins, _, words = tokens(folded, starts, BLANKS_ONLY)
+        begins, ends, words = tokens(folded, starts, BLANKS_ONLY)
         for row, part in zip(rows, np.split(words, np.searchsorted(begins, starts)[1:]), strict=True):
             if row != last and waiting:
                 yield last, _shingles(np.concatenate(waiting), size)
                 waiting = []
-            last = row
+            if row != last:
+                last, unfinished = row, 0
+            if not len(part):
+                unfinished = 0
+                continue
+            length = int(ends[-1] - begins[-1]) if ends[-1] == len(data) else 0
+            if unfinished and begins[0] == 0:
+                waiting[-1][-1] = joined(int(waiting[-1][-1]), unfinished, int(part[0]))
+                length += unfinished if len(part) == 1 and length else 0
+                part = part[1:]
+            unfinished = length
             if len(part):
-                waiting.append(part)
+                waiting.append(part.copy())
     if waiting:
         yield last, _shingles(np.concatenate(waiting), size)
 
@@ -92,10 +104,19 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     return np.concatenate([order[~paired], mix(order[both] * np.uint64(3) + order[both + 1])])
 
 
-def _long_lists(lists: list[np.ndarray | None]) -> pa.Array:
-    ends = np.cumsum([0] + [0 if x is None else len(x) for x in lists]).astype(np.int32)
-    values = np.concatenate([np.zeros(0, np.uint64), *[x for x in lists if x is not None]]).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+class LongLists:
+    """Lists of hashes, one for each row, gathered in one growing buffer; rows that are left out have empty ones."""
+
+    def __init__(self, rows: int):
+        self.lengths, self.values = np.zeros(rows + 1, np.int32), bytearray()
+
+    def put(self, row: int, hashes: np.ndarray) -> None:
+        """Set a row's list; rows must rise."""
+        self.lengths[row + 1] = len(hashes)
+        self.values += hashes.tobytes()
+
+    def array(self) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(self.lengths, dtype=np.int32)), pa.array(np.frombuffer(self.values, np.int64)))
 
 
 def shingles_of(text: Column, size: int, *, counted_only: bool = False) -> Column:
@@ -103,10 +124,10 @@ def shingles_of(text: Column, size: int, *, counted_only: bool = False) -> Colum
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def hashes(texts: pa.Array) -> pa.Array:
-        found: list[np.ndarray | None] = [None] * len(texts)
+        found = LongLists(len(texts))
         for row, shingles in shingle_sets(texts, size):
-            found[row] = shingles[:np.searchsorted(shingles, COUNTED)] if counted_only else shingles
-        return _long_lists(found)
+            found.put(row, shingles[:np.searchsorted(shingles, COUNTED)] if counted_only else shingles)
+        return found.array()
 
     return hashes(text)
 
@@ -117,12 +138,12 @@ def sketch_of(text: Column, size: int, percent: int, frequent: np.ndarray) -> Co
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
         sizes, sets = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.uint64)
-        keys: list[np.ndarray | None] = [None] * len(texts)
+        keys = LongLists(len(texts))
         for row, shingles in shingle_sets(texts, size):
             sizes[row] = len(shingles)
             sets[row] = mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0]
-            keys[row] = index_keys(shingles, frequent, percent)
-        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(sets.view(np.int64), mask=sizes == 0), _long_lists(keys)],
+            keys.put(row, index_keys(shingles, frequent, percent))
+        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(sets.view(np.int64), mask=sizes == 0), keys.array()],
                                           ["n", "set", "keys"])
 
     return sketch(text)
@@ -207,12 +228,14 @@ def similar_groups(documents: DataFrame, *, size: int = 3, percent: int = 90) ->
     """doc_id, n_shingles, component_id, row and kept of every document (doc_id, text).
 
     Documents are linked where their sets of ``size``-word shingles have a Jaccard
-    similarity of ``percent`` % or more (60 at least). ``component_id`` is the smallest doc_id
+    similarity of ``percent`` % or more, which must be 70 at least. ``component_id`` is the smallest doc_id
     reachable by links, a document's own included. Documents without words are
     linked with nothing. Rows with a null doc_id take part; their component_id is
     null where no other document is linked. ``kept`` marks one row of each group;
     ``row`` is the doc_id, or a hash of the text where that is null.
     """
+    if percent < 70:
+        raise ValueError("below 70 % the index would lose links")
     documents = documents.select("doc_id", "text")
     frequent = frequent_shingles(documents, "text", size)
     row = row_of(documents)
@@ -284,9 +307,10 @@ def one_of_each_group(documents: DataFrame, *, size: int = 3, percent: int = 90)
     the same doc_id and text count once. All documents without words under an id of
     their own stay.
     """
-    kept = similar_groups(documents, size=size, percent=percent).filter("kept").select(F.col("row").alias("_row")).distinct()
-    return (documents.withColumn("_row", row_of(documents)).join(kept, "_row", "left_semi")
-            .dropDuplicates(["_row", "text"]).select(*documents.columns))
+    row = unused(documents, "row")
+    kept = similar_groups(documents, size=size, percent=percent).filter("kept").select(F.col("row").alias(row)).distinct()
+    return (documents.withColumn(row, row_of(documents)).join(kept, row, "left_semi")
+            .dropDuplicates([row, "text"]).select(*documents.columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

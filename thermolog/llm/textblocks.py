@@ -16,6 +16,8 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 SPACE, LETTER, DIGIT, MARK = range(4)
+#: Odd numbers that hashes are made with.
+BASE, SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
 def _byte_classes() -> np.ndarray:
@@ -79,9 +81,8 @@ def fold_case(data: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64, and a random value for each byte."""
-    base = 0x9E3779B97F4A7C15
-    factors = np.full(BLOCK_BYTES + 1, base, np.uint64)
-    inverse = np.full(BLOCK_BYTES + 1, pow(base, -1, 1 << 64), np.uint64)
+    factors = np.full(BLOCK_BYTES + 1, BASE, np.uint64)
+    inverse = np.full(BLOCK_BYTES + 1, pow(BASE, -1, 1 << 64), np.uint64)
     factors[0] = inverse[0] = 1
     values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
     return np.cumprod(factors), np.cumprod(inverse), values
@@ -89,10 +90,21 @@ def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def mix(keys: np.ndarray) -> np.ndarray:
     """Spread 64-bit keys evenly over all their bits."""
-    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(SPREAD)
     return keys ^ (keys >> np.uint64(32))
 
 
+def joined(first: int, length: int, rest: int) -> int:
+    """The hash of a run from those of its first ``length`` bytes and of the rest."""
+
+    def sum_of(key: int) -> int:
+        key = (key ^ key >> 32) * pow(SPREAD, -1, 1 << 64) % (1 << 64)
+        return key ^ key >> 32
+
+    total = (sum_of(first) + sum_of(rest) * pow(BASE, length, 1 << 64)) % (1 << 64)
+    return int(mix(np.array([total], np.uint64))[0])
+
+
 def tokens(data: np.ndarray, starts: np.ndarray, classes: np.ndarray = CLASSES):
     """Runs of bytes of one class that isn't white space: (start, end, hash).
 
