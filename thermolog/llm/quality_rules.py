@@ -10,7 +10,7 @@ group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from thermolog.llm.written import written
@@ -26,6 +26,8 @@ FARTHEST = 33.4
 LEAST_DEVIATION = 0.05
 #: A group's estimates count against those of all documents as its size against this.
 PRIOR_ROWS = 50
+#: Groups whose estimates are sent to every task; more are joined by a shuffle.
+MOST_GROUPS = 10_000
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
@@ -95,37 +97,40 @@ def _distance() -> Column:
                 for i in range(4)), F.lit(0.0))
 
 
-def robust_estimates(rows: DataFrame, by: list[str], prior: DataFrame | None = None, steps: int = 3) -> DataFrame:
+def robust_estimates(rows: DataFrame, by: list[str], prior: Row | None = None, steps: int = 3) -> DataFrame:
     """Centre and whitening of the core of each group, by repeated concentration.
 
     Starts from medians. Each step keeps the ``CORE`` of a group that lies nearest
     to the estimates and estimates again. With ``prior``, the estimates for all
-    documents, those of small groups are drawn towards it.
+    documents, those of small groups are drawn towards it. Without ``by``, all rows
+    are one group.
     """
-    start = rows.groupBy(*by).agg(*[F.percentile_approx(name, 0.5, 1000).alias(f"m{i}") for i, name in enumerate(FEATURES)])
+    estimates = rows.groupBy(*by).agg(*[F.percentile_approx(name, 0.5, 1000).alias(f"m{i}") for i, name in enumerate(FEATURES)])
     for i in range(4):
-        start = start.withColumns({f"w{i}{j}": F.lit(float(i == j)) for j in range(i + 1)})
-    estimates = start
+        estimates = estimates.withColumns({f"w{i}{j}": F.lit(float(i == j)) for j in range(i + 1)})
+    estimates = estimates.transform(written)
+    few = estimates.count() <= MOST_GROUPS
     for _ in range(steps):
-        placed = _with_group(rows, estimates, by).withColumn("distance", _distance()).select(*by, *FEATURES, "distance")
+        placed = _with_group(rows, estimates, by, few).withColumn("distance", _distance()).select(*by, *FEATURES, "distance")
         reach = placed.groupBy(*by).agg(F.percentile_approx("distance", CORE, 1000).alias("reach"))
-        moments = _moments(_with_group(placed, reach, by).filter("distance <= reach"), by)
+        moments = _moments(_with_group(placed, reach, by, few).filter("distance <= reach"), by)
         if prior is not None:
-            names = [c for c in moments.columns if c[0] in "mc" and c[1:].isdigit()]
-            moments = moments.join(F.broadcast(prior.select(*[F.col(c).alias(f"prior_{c}") for c in names])))
-            moments = moments.withColumns({c: (F.col(c) * F.col("rows") + F.col(f"prior_{c}") * PRIOR_ROWS) / (F.col("rows") + PRIOR_ROWS)
-                                           for c in names}).drop(*[f"prior_{c}" for c in names])
+            moments = moments.withColumns({c: (F.col(c) * F.col("rows") + F.lit(prior[c]) * PRIOR_ROWS) / (F.col("rows") + PRIOR_ROWS)
+                                           for c in moments.columns if c[0] in "mc" and c[1:].isdigit()})
         estimates = _whitening(moments).transform(written)
     return estimates
 
 
-def _with_group(rows: DataFrame, estimates: DataFrame, by: list[str]) -> DataFrame:
-    """Rows with what is known of their group; nulls form groups of their own."""
+def _with_group(rows: DataFrame, estimates: DataFrame, by: list[str], few: bool) -> DataFrame:
+    """Rows with what is known of their group; nulls form groups of their own. A ``few`` groups are sent to every task."""
+    if not by:
+        known = estimates.first()
+        return rows.withColumns({c: F.lit(known[c]).cast("double") for c in estimates.columns})
     named = estimates.withColumnsRenamed({c: f"_{c}" for c in by})
     same = F.lit(True)
     for c in by:
         same = same & rows[c].eqNullSafe(named[f"_{c}"])
-    return rows.join(named, same).drop(*[f"_{c}" for c in by])
+    return rows.join(F.broadcast(named) if few else named, same).drop(*[f"_{c}" for c in by])
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
@@ -140,10 +145,9 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     rows = (text_statistics(documents.select("doc_id", "text", *GROUP)).drop("text")
             .withColumn("base_failed", failed).select("*", *features()).transform(written))
     judged = rows.filter("NOT base_failed")
-    everyone = robust_estimates(judged.withColumn("all", F.lit(1)), ["all"])
-    estimates = robust_estimates(judged, GROUP, everyone)
+    estimates = robust_estimates(judged, GROUP, robust_estimates(judged, []).first())
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    passed = _with_group(judged, estimates, GROUP).withColumn("distance", _distance())
+    passed = _with_group(judged, estimates, GROUP, estimates.count() <= MOST_GROUPS).withColumn("distance", _distance())
     return (passed.select(*columns, (F.col("distance") <= FARTHEST).alias("kept"), "distance")
             .unionByName(rows.filter("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))))
 
