@@ -7,11 +7,12 @@ to the shared folder, so that a run survives lost executors.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermolog.llm.mixing import SHARES, repeat_for_shares
 from thermolog.llm.quality import good_documents
 from thermolog.llm.secrets import without_secrets
-from thermolog.llm.sentencepieces import default_model, read_model, tokenize
+from thermolog.llm.sentencepieces import default_model, encode_pieces, read_model
 from thermolog.llm.shingle_join import one_of_each_group
 from thermolog.session import new_work_dir
 
@@ -38,7 +39,8 @@ def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Turns texts into piece ids."""
-    return tokenize(docs, read_model(spark, default_model()))
+    ids = encode_pieces(F.col("text"), read_model(spark, default_model()))
+    return docs.select("doc_id", ids.alias("token_ids")).withColumn("n_tokens", F.coalesce(F.size("token_ids"), F.lit(0)))
 
 
 STAGES = [("quality", quality), ("near duplicates", near_duplicates), ("secrets", secrets), ("mixing", mixing), ("tokens", tokens)]
