@@ -93,10 +93,13 @@ def train_ngram_model(labelled: DataFrame, text: str, label: str, *, labels: lis
     rows = (labelled.filter(F.col(label).isNotNull())
             .select(F.col(label).alias("label"), ngram_counts(F.col(text)).alias("features"))
             .select("label", "features.*").toArrow())
-    names = np.array(rows["label"].to_pylist(), object)
-    columns = [rows[k].combine_chunks().to_numpy(zero_copy_only=False) for k in ("buckets", "counts")]
-    docs = [(np.asarray(b), np.asarray(c, np.float64)) for b, c in zip(*columns, strict=True)]
-    docs = [(b, SCALE * c / c.sum()) if len(b) else (np.zeros(0, np.int64), np.zeros(0)) for b, c in docs]
+    names, docs = [], []
+    for batch in rows.to_batches():
+        names += batch["label"].to_pylist()
+        docs += _examples(batch)
+    del rows
+    pa.default_memory_pool().release_unused()
+    names = np.array(names, object)
     labels = sorted(set(names)) if labels is None else labels
     order = np.random.default_rng(5)
     weights = np.zeros((len(labels), BUCKETS), np.float32)
@@ -111,6 +114,15 @@ def train_ngram_model(labelled: DataFrame, text: str, label: str, *, labels: lis
     return NgramModel(labels, weights, bias)
 
 
+def _examples(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets and values of each row, apart from the batch's memory."""
+    ends = np.cumsum(batch["buckets"].value_lengths().fill_null(0).to_numpy())
+    buckets, counts = (batch[k].flatten().to_numpy() for k in ("buckets", "counts"))
+    for start, end in zip([0, *ends[:-1]], ends, strict=False):
+        found = counts[start:end]
+        yield buckets[start:end].copy(), SCALE * found / max(1, found.sum())
+
+
 def _follow_the_leader(docs, truth, bias, order, epochs, alpha, beta, l1, l2):
     """Weights by bucket and a change of the bias, after several passes over the examples.
 
