@@ -93,13 +93,8 @@ def train_ngram_model(labelled: DataFrame, text: str, label: str, *, labels: lis
     rows = (labelled.filter(F.col(label).isNotNull())
             .select(F.col(label).alias("label"), ngram_counts(F.col(text)).alias("features"))
             .select("label", "features.*").toArrow())
-    names, docs = [], []
-    for batch in rows.to_batches():
-        names += batch["label"].to_pylist()
-        docs += _examples(batch)
-    del rows
-    pa.default_memory_pool().release_unused()
-    names = np.array(names, object)
+    names = np.array(rows["label"].to_pylist(), object)
+    docs = [example for batch in rows.to_batches() for example in _examples(batch)]
     labels = sorted(set(names)) if labels is None else labels
     order = np.random.default_rng(5)
     weights = np.zeros((len(labels), BUCKETS), np.float32)
@@ -111,16 +106,17 @@ def train_ngram_model(labelled: DataFrame, text: str, label: str, *, labels: lis
         if 0 < truth.sum() < len(truth):
             weights[k], change = _follow_the_leader(docs, truth, bias[k], order, epochs, alpha, beta, l1, l2)
             bias[k] += change
+    del docs, rows
+    pa.default_memory_pool().release_unused()
     return NgramModel(labels, weights, bias)
 
 
 def _examples(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Buckets and values of each row, apart from the batch's memory."""
+    """Buckets and counts of each row, as views of the batch's memory."""
     ends = np.cumsum(batch["buckets"].value_lengths().fill_null(0).to_numpy())
     buckets, counts = (batch[k].flatten().to_numpy() for k in ("buckets", "counts"))
     for start, end in zip([0, *ends[:-1]], ends, strict=False):
-        found = counts[start:end]
-        yield buckets[start:end].copy(), SCALE * found / max(1, found.sum())
+        yield buckets[start:end], counts[start:end]
 
 
 def _follow_the_leader(docs, truth, bias, order, epochs, alpha, beta, l1, l2):
@@ -137,7 +133,8 @@ def _follow_the_leader(docs, truth, bias, order, epochs, alpha, beta, l1, l2):
 
     for _ in range(epochs):
         for i in order.permutation(len(docs)):
-            buckets, values = docs[i]
+            buckets, counts = docs[i]
+            values = SCALE * counts / max(1, counts.sum())
             weights = current(buckets)
             wrong = 1 / (1 + np.exp(-(weights @ values + bias + moved))) - truth[i]
             gradient = wrong * values
