@@ -104,12 +104,22 @@ def on_utc_day(ts, day) -> Column:
     return (t >= instant_literal(start)) & (t < instant_literal(start + SECONDS_PER_DAY))
 
 
-def parse_instant(value) -> int:
-    """Epoch seconds of an instant given as a datetime (naive means UTC) or ISO text."""
+def _instant(value) -> dt.datetime:
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
     if not isinstance(value, dt.datetime):
         raise ValueError(f"not an instant: {value!r}")
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return int(value.timestamp())
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
+def parse_instant(value) -> int:
+    """Epoch seconds of an instant given as a datetime (naive means UTC) or ISO text."""
+    return int(_instant(value).timestamp())
+
+
+def parse_hour(value) -> int:
+    """Epoch seconds of an instant that must be the start of a UTC hour."""
+    seconds = _instant(value).timestamp()
+    if seconds % 3600:
+        raise ValueError(f"not a full hour: {value!r}")
+    return int(seconds)

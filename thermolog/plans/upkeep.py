@@ -6,27 +6,32 @@ and returns what that table holds in the end.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolog.functions.repairs import repair_records
-from thermolog.functions.timefn import instant_literal, parse_day, parse_instant
+from thermolog.functions.timefn import instant_literal, parse_day, parse_hour, parse_instant, utc_day
+from thermolog.operators import erasure, rekey
 from thermolog.operators import records as rec
 from thermolog.operators.conform import conform_float
 from thermolog.operators.keyed import READING_VALUES, latest_per_key
-from thermolog.plans.topics import LABELLED_RECORDS_SQL, record_source
-from thermolog.schemas import ARRIVAL_ORDER, READING_COLUMNS, READING_KEY
+from thermolog.operators.thinning import THINNED_COLUMNS, as_figures, thin
+from thermolog.plans.topics import LABELLED_RECORDS_SQL, OFFSETS, RECORDS, record_source
+from thermolog.schemas import ARRIVAL_ORDER, KEPT, READING_COLUMNS, READING_KEY
 from thermolog.session import new_work_dir
 from thermolog.sinks import keyed_table
 from thermolog.sources.tables import load_table
-from thermolog.sources.topics import read_all_topics, read_topic_stream
+from thermolog.sources.topics import read_all_topics, read_topic, read_topic_stream
 from thermolog.streaming.ingest import ingest_stream
 
 #: Misspelled field names that devices are known to send, with the right ones.
 MISSPELLED = {"temperture": "temperature", "lat": "latitude", "lon": "longitude"}
 
+#: Stores that hold readings by device.
+STORES = ["sensor_readings", "legacy_readings", "readings_float"]
+
 
 def shared_store_lifecycle(spark: SparkSession, base_dir: str, cutover="2024-03-08T00:00:00+00:00") -> DataFrame:
     """One table that takes the store, streamed messages, a batch correction at ``cutover``, a compaction and the rest of the stream.
@@ -103,3 +108,92 @@ def reprocess_with_repairs(spark: SparkSession, base_dir: str, renames: Mapping[
     kept = rec.kept_readings(labelled, extra=["repaired"])
     latest_per_key(kept, READING_KEY, ARRIVAL_ORDER, [*READING_VALUES, "repaired"]).write.parquet(f"{out}/readings")
     return spark.read.parquet(f"{out}/readings").select(*READING_COLUMNS, "repaired")
+
+
+def thin_old_readings(spark: SparkSession, base_dir: str, cutoff="2024-03-08T00:00:00+00:00") -> DataFrame:
+    """Replace readings before ``cutoff``, a full UTC hour, by hourly figures that answer temperature reports alike.
+
+    The thinned table is laid out by UTC day, as the store is.
+    """
+    parse_hour(cutoff)
+    table = f"{new_work_dir(spark, 'thinned')}/readings"
+    rows = thin(as_figures(load_table(spark, base_dir, "sensor_readings")), cutoff)
+    rows.withColumn("day", utc_day("start")).hint("rebalance", "day").write.partitionBy("day").parquet(table)
+    return spark.read.parquet(table).select(*THINNED_COLUMNS)
+
+
+THIN_OLD_READINGS_SQL = """
+WITH rows AS (
+  SELECT *, time < TIMESTAMPTZ '2024-03-08 00:00:00+00' AS old, to_timestamp(floor(epoch(time) / 3600) * 3600) AS hour FROM sensor_readings)
+SELECT deviceId, hour AS start, 3600 AS seconds, count(*) AS readings, count(temperature) AS temperatures,
+       max(temperature) AS maxTemperature, min(temperature) AS minTemperature, CAST(sum(temperature) AS BIGINT) AS sumTemperature,
+       arg_max(latitude, time) FILTER (latitude IS NOT NULL AND longitude IS NOT NULL) AS latitude,
+       arg_max(longitude, time) FILTER (latitude IS NOT NULL AND longitude IS NOT NULL) AS longitude
+FROM rows WHERE old GROUP BY deviceId, hour
+UNION ALL
+SELECT deviceId, time, 1, 1, CASE WHEN temperature IS NULL THEN 0 ELSE 1 END, temperature, temperature, temperature, latitude, longitude
+FROM rows WHERE NOT old
+"""
+
+
+def gateways(spark: SparkSession, base_dir: str) -> list[str]:
+    """Ids of the devices in the store that are gateways."""
+    ids = load_table(spark, base_dir, "sensor_readings").where(F.col("deviceId").startswith("gw-")).select("deviceId").distinct()
+    return [row.deviceId for row in ids.limit(erasure.MOST_DEVICES + 1).collect()]
+
+
+def erase_devices(spark: SparkSession, base_dir: str, devices: Sequence[str] | None = None) -> DataFrame:
+    """Write all stores and the topics without ``devices`` (all gateways, unless given) and return what that removed.
+
+    The ids are kept in a table of their own, written first: ``erased_devices`` gives
+    them to later ingests, which leave out old messages with ``erasure.records_without``.
+    """
+    ids = erasure.listed(gateways(spark, base_dir) if devices is None else devices)
+    out = new_work_dir(spark, "erased")
+    stores = {name: load_table(spark, base_dir, name) for name in STORES}
+    records = read_all_topics(spark, record_source(base_dir))
+    spark.createDataFrame([(i,) for i in ids], "deviceId string").write.parquet(f"{out}/erased")
+    for name, rows in stores.items():
+        erasure.rows_without(rows, ids).write.parquet(f"{out}/{name}.parquet")
+    erasure.records_without(records, ids).write.parquet(f"{out}/{RECORDS}.parquet")
+    return erasure.receipt(stores, {RECORDS: records}, ids)
+
+
+def erased_devices(spark: SparkSession, path: str) -> list[str]:
+    """The ids that an erasure kept at ``path``."""
+    return [row.deviceId for row in spark.read.schema("deviceId string").parquet(path).collect()]
+
+
+ERASE_DEVICES_SQL = """
+WITH ids AS (SELECT DISTINCT deviceId FROM sensor_readings WHERE deviceId LIKE 'gw-%'),
+removed AS (
+  SELECT deviceId, 'sensor_readings' AS source FROM sensor_readings
+  UNION ALL SELECT deviceId, 'legacy_readings' FROM legacy_readings
+  UNION ALL SELECT deviceId, 'readings_float' FROM readings_float
+  UNION ALL SELECT deviceId, 'sensor_records' FROM ids JOIN sensor_records
+    ON "key" = encode(deviceId) OR contains(decode("value"), '"' || deviceId || '"'))
+SELECT deviceId, source, count(removed.deviceId) AS removed
+FROM (SELECT deviceId, unnest(['sensor_readings', 'legacy_readings', 'readings_float', 'sensor_records']) AS source FROM ids)
+LEFT JOIN removed USING (deviceId, source) GROUP BY ALL
+"""
+
+
+def rekey_topic(spark: SparkSession, base_dir: str, topic: str = "sensor-events", partitions: int = 8) -> DataFrame:
+    """Copy a topic to a new one keyed by device, and translate its consumers' positions.
+
+    Writes the new records, with the place each came from, a position for every group
+    and new partition, and the unusable messages with their reason. Returns where each record went.
+    """
+    if partitions < 1:
+        raise ValueError("a topic needs a partition")
+    out = new_work_dir(spark, "rekeyed")
+    records = read_topic(spark, record_source(base_dir), topic, distinct=False).withColumn("payload", F.col("value"))
+    rec.label_records(records, keep_payload=True, extra=["payload", "timestampType"]).write.parquet(f"{out}/labelled")
+    labelled = spark.read.parquet(f"{out}/labelled")
+    rec.distinct_records(rec.rejects(labelled)).write.parquet(f"{out}/rejects")
+    kept = labelled.where(F.col("reason") == KEPT).select("deviceId", "payload", "timestampType", *ARRIVAL_ORDER)
+    rekey.keyed_by_device(rec.distinct_records(kept), f"{topic}-by-device", partitions).write.parquet(f"{out}/records")
+    moved = spark.read.parquet(f"{out}/records")
+    positions = rekey.translated_positions(moved, load_table(spark, base_dir, OFFSETS), topic, partitions)
+    positions.write.parquet(f"{out}/positions")
+    return moved.select(*rekey.ORIGIN, F.col("key").cast("string").alias("deviceId"), "partition", "offset")
