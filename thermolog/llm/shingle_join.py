@@ -182,25 +182,27 @@ def frequent_shingles(documents: DataFrame, text: str, size: int) -> np.ndarray:
     return bits
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link down at most, to a node that has none."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("down")), F.struct(F.col("b").alias("node"), F.lit(0).alias("down")))).alias("end"))
+    return ends.groupBy("end.node").agg(F.sum("end.down").alias("down"), F.count("*").alias("links")).filter("down > 0 AND links > 1").isEmpty()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) of every node in ``links`` (a, b): the root is the least node it is connected with.
 
-    Nodes hand their least neighbour on to the others until nothing changes,
-    which takes about as many steps as the logarithm of the longest chain.
+    Nodes hand their least neighbour on to the others until all are linked with
+    their root alone, which takes about as many steps as the logarithm of the longest chain.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct().transform(written)
-    before = None
-    while True:
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
         wide = (both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct())
         nearest = wide.groupBy("a").agg(F.min("b").alias("root"))
         links = (wide.join(nearest, "a").select(F.when(F.col("b") == F.col("root"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("root").alias("b"))
                  .filter("a > b").distinct().transform(written))
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -259,8 +261,7 @@ def similar_groups(documents: DataFrame, *, size: int = 3, percent: int = 90) ->
     index = (index.join(alone, "set", "left").select("key", "set", "n", F.coalesce("own", F.lit(0)).alias("own"))
              .filter(percent * F.col("own") <= (100 - percent) * F.col("n")).transform(written))
 
-    links = sets.sparkSession.createDataFrame([], "a long, b long")
-    roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    roots = sets.sparkSession.createDataFrame([], "node long, root long")
     columns = ["set", "n", "own", "root"]
 
     def overlap(other: Column, shared: Column) -> Column:
@@ -288,8 +289,9 @@ def similar_groups(documents: DataFrame, *, size: int = 3, percent: int = 90) ->
             differing = sum(F.bit_count(F.col("outline")[k].bitwiseXOR(F.col("_outline")[k])) for k in range(OUTLINE))
             near &= (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("_n"))
         pairs = pairs.filter(near).select(F.greatest("set", "_set").alias("a"), F.least("set", "_set").alias("b")).distinct()
-        links = links.unionByName(_similar(pairs, sets, percent)).transform(written)
-        roots = connected(links)
+        found = _similar(pairs, sets, percent).transform(written)
+        if not found.isEmpty():
+            roots = connected(found.unionByName(roots.toDF("a", "b")))
 
     numbers = sketches.filter("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"), F.min("row").alias("row"))
     placed = numbers.join(roots, numbers["set"] == roots["node"], "left").select("set", "first", "row", F.coalesce("root", "set").alias("root"))
