@@ -217,6 +217,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             same[k] = 100 * shared >= percent * (len(x) + len(y) - shared)
         return pa.array(same)
 
+    pairs = pairs.transform(written)
+    ends = bloom_filter(pairs.select(F.explode(F.array("a", "b"))).distinct())
+    sets = sets.filter(possibly_listed(F.col("set"), ends))
     first, second = (sets.select(F.col("set").alias(k), F.col("shingles").alias(f"_{k}")) for k in "ab")
     return pairs.join(first, "a").join(second, "b").filter(alike("_a", "_b")).select("a", "b")
 
@@ -245,15 +248,16 @@ def similar_groups(documents: DataFrame, *, size: int = 3, percent: int = 90) ->
                 .select("doc_id", "row", "found.*").transform(written))
 
     indexed = sketches.select("set", "n", F.explode("keys").alias("key"))
-    met = indexed.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low < high").select("key")
-    index = indexed.join(met, "key").distinct().transform(written)
+    met = indexed.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).filter("low < high").select("key").transform(written)
+    # Most keys are those of one set. The filter keeps them out of the shuffle, the join makes it exact.
+    index = indexed.filter(possibly_listed(F.col("key"), bloom_filter(met))).join(met, "key").distinct().transform(written)
 
     # The sets that meet another one, each from one document that has it.
     wanted = (sketches.join(index.select("set").distinct(), "set").groupBy("set").agg(F.min("row").alias("row")).transform(written))
     possible = documents.select(row.alias("row"), "text").filter(possibly_listed(F.col("row"), bloom_filter(wanted.select("row"))))
-    sets = (possible.join(wanted, "row").select("set", sketch_of(F.col("text"), size, percent, frequent)["set"].alias("own"),
+    sets = (possible.join(wanted, "row").select("row", "set", sketch_of(F.col("text"), size, percent, frequent)["set"].alias("own"),
                                                 shingles_of(F.col("text"), size).alias("shingles"))
-            .filter(F.col("set") == F.col("own")).drop("own").dropDuplicates(["set"]).transform(written))
+            .filter(F.col("set") == F.col("own")).dropDuplicates(["row", "set"]).select("set", "shingles").transform(written))
 
     # Shingles that no other of these sets has. Two sets with too many of them together can't be similar enough.
     alone = (sets.select("set", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("set").alias("set"), F.count("*").alias("held"))
