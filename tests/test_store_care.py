@@ -115,6 +115,13 @@ def test_moved_topic_holds_every_usable_record_in_order(spark, request, which):
     assert held == {(r.partition, r.offset): (r.deviceId, bytes(kept[r.old_partition, r.old_offset][2])) for r in moved}
 
 
+def test_copies_of_a_record_move_once(spark):
+    rows = [("a", b"x", at("2024-03-05 09:00"), 0, 0, 7), ("a", b"y", at("2024-03-05 08:00"), 0, 1, 3), ("a", b"z", at("2024-03-05 09:00"), 0, 0, 8)]
+    kept = spark.createDataFrame(rows + rows[:1], "deviceId string, payload binary, timestamp timestamp, timestampType int, partition int, offset long")
+    moved = rekey.keyed_by_device(kept, "t", 1).collect()
+    assert sorted((r.offset, bytes(r.value), r.old_partition, r.old_offset) for r in moved) == [(0, b"y", 1, 3), (1, b"x", 0, 7), (2, b"z", 0, 8)]
+
+
 def test_positions_lead_to_the_first_unread_record(spark):
     moved = spark.createDataFrame([(0, 0, 0, 5), (0, 1, 1, 0), (0, 2, 0, 6), (1, 0, 0, 4), (1, 1, 0, 3)],
                                   "partition int, offset long, old_partition int, old_offset long")

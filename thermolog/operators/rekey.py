@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermolog.operators.series import rank_within_groups
+from thermolog.operators.series import number_records
 from thermolog.operators.topic_audit import latest_commits
 
 #: Where a moved record came from.
@@ -15,8 +15,8 @@ ORIGIN = ["old_partition", "old_offset"]
 def keyed_by_device(kept: DataFrame, topic: str, partitions: int) -> DataFrame:
     """Records of ``topic`` with their device as key, and the place each came from.
 
-    ``kept`` has deviceId, payload, timestamp, timestampType, partition and offset, one row
-    for each record. All records of a device share one of ``partitions``, in which
+    ``kept`` has deviceId, payload, timestamp, timestampType, partition and offset; copies
+    of a record are moved once. All records of a device share one of ``partitions``, in which
     offsets run from 0 by time of the record, then by its old place.
     """
     number = F.pmod(F.xxhash64("deviceId"), F.lit(partitions)).cast("int")
@@ -25,8 +25,7 @@ def keyed_by_device(kept: DataFrame, topic: str, partitions: int) -> DataFrame:
         number.alias("partition"), "timestamp", "timestampType", F.col("partition").alias("old_partition"),
         F.col("offset").alias("old_offset"),
     )
-    ranked = rank_within_groups(rows, ["partition"], [F.col("timestamp"), *map(F.col, ORIGIN)], "_rank")
-    return ranked.select(*rows.columns, (F.col("_rank") - 1).cast("long").alias("offset"))
+    return number_records(rows, "partition", ["timestamp", *ORIGIN], "offset")
 
 
 def translated_positions(moved: DataFrame, commits: DataFrame, topic: str, partitions: int) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolog.functions.timefn import SECONDS_PER_DAY, epoch_seconds
-from thermolog.session import ensure_checkpoint_dir
+from thermolog.session import ensure_checkpoint_dir, new_work_dir
 
 BUCKET = "_bucket"
 
@@ -307,3 +307,25 @@ def rank_within_groups(
     offsets = sizes.select(*piece, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     joined = local.join(offsets, piece, "inner")
     return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))
+
+
+def number_records(df: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: the position, from 0, of each row within its ``key`` in ``order``; copies, alike in both, are dropped.
+
+    For wide rows in few, large groups. They are shuffled once, by range, which
+    splits large groups over tasks and brings copies together, and are written once
+    below the shared folder, as range borders differ from run to run. Only the
+    sizes of the pieces are put together after that.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "numbered")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order).dropDuplicates([key, *order]).sortWithinPartitions(key, *order)
+    ranged.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    # Ids count the rows of a task in their lower 33 bits; its number is above these.
+    rows = spark.read.parquet(path).withColumn("_task", F.shiftright("_row", 33))
+    pieces = rows.groupBy("_task", key).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(key).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = pieces.select("_task", key, (F.coalesce(F.sum("_size").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    # One row for each task and group in it.
+    return rows.join(F.broadcast(shifts), ["_task", key]).select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))

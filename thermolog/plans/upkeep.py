@@ -188,11 +188,13 @@ def rekey_topic(spark: SparkSession, base_dir: str, topic: str = "sensor-events"
         raise ValueError("a topic needs a partition")
     out = new_work_dir(spark, "rekeyed")
     records = read_topic(spark, record_source(base_dir), topic, distinct=False).withColumn("payload", F.col("value"))
-    rec.label_records(records, keep_payload=True, extra=["payload", "timestampType"]).write.parquet(f"{out}/labelled")
+    moving = ["deviceId", "payload", "timestampType", *ARRIVAL_ORDER]
+    labelled = rec.label_records(records, keep_payload=True, extra=["payload", "timestampType"])
+    labelled.select(*moving, "reason", "value").write.parquet(f"{out}/labelled")
     labelled = spark.read.parquet(f"{out}/labelled")
     rec.distinct_records(rec.rejects(labelled)).write.parquet(f"{out}/rejects")
-    kept = labelled.where(F.col("reason") == KEPT).select("deviceId", "payload", "timestampType", *ARRIVAL_ORDER)
-    rekey.keyed_by_device(rec.distinct_records(kept), f"{topic}-by-device", partitions).write.parquet(f"{out}/records")
+    kept = labelled.where(F.col("reason") == KEPT).select(*moving)
+    rekey.keyed_by_device(kept, f"{topic}-by-device", partitions).write.parquet(f"{out}/records")
     moved = spark.read.parquet(f"{out}/records")
     positions = rekey.translated_positions(moved, load_table(spark, base_dir, OFFSETS), topic, partitions)
     positions.write.parquet(f"{out}/positions")
