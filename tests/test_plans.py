@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import plan_text
 from thermolog.plans import maintenance, models, sql_reports, store, topics
+from thermolog.sinks.keyed_table import LOG_SCHEMA, survivors
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -50,3 +51,19 @@ def test_device_windows_are_bucketed_by_day(spark, small_dir, fn):
     big = [s for s in specs if "deviceId" in s and "time" in s]
     assert big, plan
     assert all("_bucket" in s for s in big)
+
+
+def before_shuffle(df):
+    """The steps of a plan with a single shuffle that run ahead of it."""
+    tree = plan_text(df).split("\n\n")[0]
+    _, ahead = tree.split("Exchange (")
+    return ahead
+
+
+
+
+
+def test_surviving_rows_come_dealt_by_day(spark):
+    log = spark.createDataFrame([("a", 1, None, None, None, None, "t", 0, 0, None)], LOG_SCHEMA)
+    assert "Aggregate" not in before_shuffle(survivors(log))
+    assert re.search(r"hashpartitioning\(day#\d+, _part#", plan_text(survivors(log)))

@@ -42,6 +42,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("v_time", T.TimestampType()), T.StructField("v_topic", T.StringType()),
     T.StructField("v_partition", T.IntegerType()), T.StructField("v_offset", T.LongType()), T.StructField("day", T.DateType()),
 ])
+#: Into so many parts, by device, a day's rows are dealt when they are resolved to be written.
+PARTS_OF_DAY = 16
 #: Spark names all files of one write after it.
 WRITE_OF_FILE = re.compile(r"/day=([^/]+)/part-\d+-([0-9a-f-]{36})")
 
@@ -88,6 +90,11 @@ def append_log(log_rows: DataFrame, path: str) -> None:
     rows.write.mode("append").partitionBy("day").parquet(path)
 
 
+def append_latest(log_rows: DataFrame, path: str) -> None:
+    """Add the rows that no other of them replaces, one for each key."""
+    survivors(log_rows).write.mode("append").partitionBy("day").parquet(path)
+
+
 def create_table(spark: SparkSession, path: str) -> None:
     """Make an empty table at ``path``; one that is there stays as it is."""
     append_log(spark.createDataFrame([], LOG_SCHEMA), path)
@@ -111,8 +118,14 @@ def read_log(spark: SparkSession, path: str, day=None) -> DataFrame:
 
 
 def survivors(log: DataFrame) -> DataFrame:
-    """The rows of the log that no later write has replaced, one for each key."""
-    return latest_per_key(log, ["day", *READING_KEY], VERSION_COLUMNS, READING_VALUES, with_order=True).select(*LOG_COLUMNS)
+    """The rows of the log that no later write has replaced, one for each key.
+
+    They come dealt by day and part of its devices. So they can be written by day
+    without another shuffle, and a device's rows, which lie together, compress well in this one.
+    """
+    part = F.pmod(F.xxhash64("deviceId"), F.lit(PARTS_OF_DAY)).alias("_part")
+    dealt = log.select(*LOG_COLUMNS, part).repartition("day", "_part")
+    return latest_per_key(dealt, ["day", "_part", *READING_KEY], VERSION_COLUMNS, READING_VALUES, with_order=True).select(*LOG_COLUMNS)
 
 
 def compact_in_place(spark: SparkSession, path: str) -> None:
@@ -130,7 +143,7 @@ def compact_in_place(spark: SparkSession, path: str) -> None:
     if not days:
         return
     ensure_checkpoint_dir(spark)
-    merged = survivors(log.where(F.col("day").isin(days))).hint("rebalance", "day").sortWithinPartitions("day", *READING_KEY)
+    merged = survivors(log.where(F.col("day").isin(days))).sortWithinPartitions("day", *READING_KEY)
     (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 

@@ -31,13 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermolog.operators import records as rec
-from thermolog.operators.keyed import READING_VALUES, latest_per_key
 from thermolog.operators.topic_audit import latest_commits, start_positions
 from thermolog.sinks.keyed_table import (
-    VERSION_COLUMNS, append_log, compact_in_place, create_table, upsert_native, versioned_from_records,
+    append_latest, compact_in_place, create_table, upsert_native, versioned_from_records,
 )
 from thermolog.sinks.preview import preview
-from thermolog.schemas import READING_KEY, READING_COLUMNS
+from thermolog.schemas import READING_COLUMNS
 from thermolog.sources.topics import DEFAULT_TOPICS, TopicSource, read_topic_stream, split_topics
 
 
@@ -80,9 +79,8 @@ def ingest_batch(
         if native_store is not None:
             upsert_native(readings, native_store["format"], native_store.get("options", {}))
         else:
-            rows = versioned_from_records(readings)
             # One row per key and batch keeps the log small.
-            append_log(latest_per_key(rows, ["day", *READING_KEY], VERSION_COLUMNS, READING_VALUES, with_order=True), table)
+            append_latest(versioned_from_records(readings), table)
             if compact_every and (batch_id + 1) % compact_every == 0:
                 compact_in_place(batch.sparkSession, table)
         if after_write is not None:
