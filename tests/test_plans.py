@@ -60,6 +60,9 @@ def before_shuffle(df):
     return ahead
 
 
+def test_payloads_are_not_gathered_before_the_shuffle(spark, small_dir):
+    assert "Aggregate" not in before_shuffle(topics.decode_values(spark, small_dir))
+
 
 
 

@@ -79,12 +79,14 @@ def distinct_records(df: DataFrame) -> DataFrame:
     identity (``df`` must carry topic, partition and offset). Unlike
     ``dropDuplicates``, which keeps ``first()`` of the other columns and falls
     back to a sort-based aggregate for string columns, this is a plain hash
-    aggregate with map-side partial deduplication.
+    aggregate. Rows are dealt out by identity first: copies are few, so looking
+    for them before the shuffle would hold a task's whole input in memory to
+    save next to nothing.
     """
     missing = [c for c in RECORD_ID if c not in df.columns]
     if missing:
         raise ValueError(f"distinct_records needs the record identity columns, missing {missing}")
-    return df.distinct()
+    return df.repartition(*RECORD_ID).distinct()
 
 
 def flatten_readings(labelled: DataFrame) -> DataFrame:
