@@ -64,6 +64,9 @@ def test_payloads_are_not_gathered_before_the_shuffle(spark, small_dir):
     assert "Aggregate" not in before_shuffle(topics.decode_values(spark, small_dir))
 
 
+def test_topic_reads_gather_no_payloads_before_the_shuffle(spark, small_dir):
+    assert "Aggregate" not in before_shuffle(topics.read_topic(spark, small_dir))
+
 
 
 def test_surviving_rows_come_dealt_by_day(spark):

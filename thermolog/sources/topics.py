@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermolog.operators.records import distinct_records
 from thermolog.schemas import RECORD_SCHEMA
 
 DEFAULT_TOPICS = "sensor-test"
@@ -85,7 +86,7 @@ def read_topic(
             .load(source.path)
             .where(F.col("topic").isin(names))
         )
-    return df.distinct() if distinct else df
+    return distinct_records(df) if distinct else df
 
 
 def read_all_topics(spark: SparkSession, source: TopicSource, distinct: bool = False) -> DataFrame:
@@ -93,7 +94,7 @@ def read_all_topics(spark: SparkSession, source: TopicSource, distinct: bool = F
     if source.is_kafka:
         raise ValueError("read_all_topics needs a file-backed source; name the topics for Kafka")
     df = spark.read.format(source.format).schema(RECORD_SCHEMA).options(**source.options).load(source.path)
-    return df.distinct() if distinct else df
+    return distinct_records(df) if distinct else df
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
